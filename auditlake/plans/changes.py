@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from auditlake.functions import (
     normalise_rag, normalise_severity, normalise_status, trim_text, try_date,
 )
+from auditlake.functions.text import SPACE_SEPARATORS
 from auditlake.operators import latest_per_key
 
 FEED_COLUMNS = ["change_id", "op", "event_ts", "ingest_ts", "finding_id", "audit_id", "finding_status",
@@ -172,3 +173,95 @@ def finding_time_to_close(feed: DataFrame) -> DataFrame:
     return (first.join(first_close, "finding_id", "left")
             .select("finding_id", created.alias("created_ts"), closed.alias("closed_ts"),
                     ((F.unix_micros(closed) - F.unix_micros(created)) / 3_600_000_000.0).alias("hours_to_close")))
+
+
+# DuckDB SQL over the raw ``finding_updates`` table stating what the jobs
+# above return; tests compare the jobs with it.
+_Z = "'" + SPACE_SEPARATORS + "'"
+_ORDERED_CHANGES_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM finding_updates),
+n AS (
+  SELECT *,
+    CASE upper(trim(finding_status, {_Z})) WHEN 'OPEN' THEN 'Open' WHEN 'IN PROGRESS' THEN 'In Progress'
+         WHEN 'CLOSED' THEN 'Closed' ELSE 'Unknown' END AS st,
+    CASE WHEN upper(trim(finding_rag_status, {_Z})) IN ('AMBER', 'A', 'AMBER FLAG') THEN 'Amber'
+         WHEN upper(trim(finding_rag_status, {_Z})) IN ('GREEN', 'G') THEN 'Green'
+         WHEN upper(trim(finding_rag_status, {_Z})) IN ('RED', 'R') THEN 'Red' ELSE 'Unknown' END AS rag,
+    row_number() OVER (PARTITION BY finding_id ORDER BY event_ts, change_id) AS rn,
+    count(*) OVER (PARTITION BY finding_id) AS cnt
+  FROM c)
+"""
+
+FINDING_CHANGES_DEDUP_SQL = "SELECT DISTINCT * FROM finding_updates"
+
+FINDING_STATUS_HISTORY_SQL = _ORDERED_CHANGES_SQL + """
+SELECT finding_id, change_id, finding_status, finding_rag_status, valid_from, valid_to, is_current FROM (
+  SELECT finding_id, change_id, st AS finding_status, rag AS finding_rag_status, event_ts AS valid_from,
+         lead(event_ts) OVER (PARTITION BY finding_id ORDER BY event_ts, change_id) AS valid_to,
+         rn = cnt AS is_current, op
+  FROM n) WHERE op <> 'DELETE'
+"""
+
+LATE_CHANGE_REPORT_SQL = _ORDERED_CHANGES_SQL + """
+SELECT change_id, finding_id, event_ts, ingest_ts, watermark,
+       CAST(floor((epoch_us(ingest_ts) - epoch_us(event_ts)) / 60000000) AS BIGINT) AS delay_minutes
+FROM (SELECT n.*, (SELECT max(m.event_ts) FROM n m WHERE m.ingest_ts < n.ingest_ts) - INTERVAL 24 HOUR
+             AS watermark FROM n)
+WHERE event_ts < watermark
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = _ORDERED_CHANGES_SQL + """
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT finding_id) AS findings FROM (
+  SELECT finding_id,
+         lag(CASE WHEN op = 'DELETE' THEN 'Deleted' ELSE st END)
+           OVER (PARTITION BY finding_id ORDER BY rn) AS from_status,
+         CASE WHEN op = 'DELETE' THEN 'Deleted' ELSE st END AS to_status
+  FROM n) WHERE from_status IS NOT NULL GROUP BY ALL
+"""
+
+REOPENED_FINDINGS_SQL = _ORDERED_CHANGES_SQL + """,
+s AS (SELECT finding_id, rn, event_ts, CASE WHEN op <> 'DELETE' THEN st END AS s FROM n),
+p AS (SELECT *, last_value(s IGNORE NULLS) OVER (PARTITION BY finding_id ORDER BY rn
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_s FROM s),
+fc AS (SELECT finding_id, min(rn) AS close_rn FROM s WHERE s = 'Closed' GROUP BY finding_id),
+ro AS (SELECT s.finding_id, min(s.rn) AS reopen_rn FROM s JOIN fc USING (finding_id)
+       WHERE s.s IN ('Open', 'In Progress') AND s.rn > fc.close_rn GROUP BY s.finding_id)
+SELECT ro.finding_id,
+       (SELECT event_ts FROM s x WHERE x.finding_id = ro.finding_id AND x.rn = fc.close_rn) AS first_closed_ts,
+       (SELECT event_ts FROM s x WHERE x.finding_id = ro.finding_id AND x.rn = ro.reopen_rn) AS reopened_ts,
+       (SELECT count(*) FROM p WHERE p.finding_id = ro.finding_id AND p.s IN ('Open', 'In Progress')
+          AND p.prev_s = 'Closed') AS reopen_count
+FROM ro JOIN fc USING (finding_id)
+"""
+
+FINDING_TIME_TO_CLOSE_SQL = _ORDERED_CHANGES_SQL + """
+SELECT f.finding_id, f.event_ts AS created_ts, c.closed_ts,
+       (epoch_us(c.closed_ts) - epoch_us(f.event_ts)) / 3600000000.0 AS hours_to_close
+FROM (SELECT * FROM n WHERE rn = 1 AND op = 'INSERT') f
+LEFT JOIN (SELECT finding_id, min(event_ts) AS closed_ts FROM n
+           WHERE op <> 'DELETE' AND st = 'Closed' AND rn > 1 GROUP BY finding_id) c USING (finding_id)
+"""
+
+FINDING_STATE_SQL = _ORDERED_CHANGES_SQL + """
+SELECT finding_id, op, change_id, event_ts, st AS finding_status, op = 'DELETE' AS is_deleted
+FROM n WHERE rn = cnt
+"""
+
+FINDING_STATE_WITH_APPLIED_SQL = _ORDERED_CHANGES_SQL + """
+SELECT finding_id, op, change_id, event_ts, st AS finding_status, op = 'DELETE' AS is_deleted,
+       cnt AS applied_changes
+FROM n WHERE rn = cnt
+"""
+
+DAILY_CHANGE_COUNTS_SQL = """
+SELECT CAST(event_ts AS DATE) AS event_day, op, count(DISTINCT change_id) AS changes,
+       count(DISTINCT finding_id) AS findings
+FROM finding_updates GROUP BY ALL
+"""
+
+OPEN_FINDINGS_PER_AUDIT_SQL = _ORDERED_CHANGES_SQL + """
+SELECT audit_id, count(*) FILTER (WHERE st = 'Open') AS open_findings,
+       count(*) FILTER (WHERE st = 'In Progress') AS in_progress,
+       count(*) FILTER (WHERE st = 'Closed') AS closed
+FROM n WHERE rn = cnt AND op <> 'DELETE' AND audit_id IS NOT NULL GROUP BY audit_id
+"""
