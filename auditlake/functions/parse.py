@@ -11,6 +11,9 @@ from auditlake.functions.text import trim_text, _col
 # by a space or 'T' and a time of day.
 DATE_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
 
+# The same rule with the whole date part as group 1.
+DATE_PART = r"^(\d{4}[-/]\d{1,2}[-/]\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
+
 # A score is a plain decimal number: optional sign, digits, optional
 # fraction. A decimal comma ('7,25') is not accepted.
 SCORE_PATTERN = r"^[+-]?[0-9]+(?:\.[0-9]+)?$"
@@ -18,15 +21,11 @@ SCORE_PATTERN = r"^[+-]?[0-9]+(?:\.[0-9]+)?$"
 
 def try_date(c: Column | str) -> Column:
     """Parse text as a calendar date; anything else, impossible days such as
-    2026-02-30 included, gives NULL."""
+    2026-02-30 included, gives NULL. One regular expression picks the date
+    part; the calendar check is the strict date parser."""
     t = trim_text(_col(c).cast("string"))
-    ymd = F.concat_ws(
-        "-",
-        F.regexp_extract(t, DATE_PATTERN, 1),
-        F.regexp_extract(t, DATE_PATTERN, 2),
-        F.regexp_extract(t, DATE_PATTERN, 3),
-    )
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(ymd, "yyyy-M-d"))
+    part = F.regexp_extract(t, DATE_PART, 1)
+    return F.when(part != "", F.try_to_date(F.translate(part, "/", "-"), "yyyy-M-d"))
 
 
 def try_score(c: Column | str) -> Column:

@@ -13,17 +13,16 @@ from auditlake.plans.silver import (
     SILVER_BUILDERS, silver_findings, silver_findings_latest,
 )
 from auditlake.schemas import SOURCES
-from auditlake.sources import Lake, materialize_table
+from auditlake.sources import Lake, materialize_table, run_concurrently
 
 
 def build_silver(bronze: dict[str, DataFrame], lake: Lake,
                  as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """Write the six silver tables and return them read back."""
-    out = {"findings": materialize_table(silver_findings(bronze["findings"], as_of),
-                                         "silver_findings", lake.silver("findings"))}
-    for table, build in SILVER_BUILDERS.items():
-        out[table] = materialize_table(build(bronze[table]), f"silver_{table}", lake.silver(table))
-    return out
+    """Write the six silver tables, as concurrent jobs, and return them read back."""
+    frames = {"findings": silver_findings(bronze["findings"], as_of)}
+    frames.update({table: build(bronze[table]) for table, build in SILVER_BUILDERS.items()})
+    return run_concurrently({
+        t: (lambda t=t: materialize_table(frames[t], f"silver_{t}", lake.silver(t))) for t in frames})
 
 
 def build_findings_latest(bronze_findings: DataFrame, lake: Lake,
@@ -35,17 +34,17 @@ def build_findings_latest(bronze_findings: DataFrame, lake: Lake,
 
 def build_gold(silver: dict[str, DataFrame], lake: Lake,
                as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """Write both gold tables and return them read back."""
+    """Write both gold tables, as concurrent jobs, and return them read back."""
     amber = gold_amber_findings(silver["findings"], silver["audits"], silver["auditable_entities"],
                                 silver["auditors"], silver["finding_risks"])
     risk = gold_entity_risk_evolution(silver["auditable_entities"], silver["audits"],
                                       silver["findings"], silver["audit_risks"],
                                       silver["finding_risks"], as_of)
-    return {
-        "amber_findings": materialize_table(amber, "gold_amber_findings", lake.gold("amber_findings")),
-        "entity_risk_evolution": materialize_table(risk, "gold_entity_risk_evolution",
-                                                   lake.gold("entity_risk_evolution")),
-    }
+    return run_concurrently({
+        "amber_findings": lambda: materialize_table(amber, "gold_amber_findings", lake.gold("amber_findings")),
+        "entity_risk_evolution": lambda: materialize_table(risk, "gold_entity_risk_evolution",
+                                                           lake.gold("entity_risk_evolution")),
+    })
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:

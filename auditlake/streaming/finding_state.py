@@ -1,13 +1,14 @@
 """Running state per finding from the change stream.
 
-State is kept per finding_id by ``applyInPandasWithState`` in the
-checkpointed state store, so a restart on the same checkpoint resumes from
-saved progress. The update is a commutative, idempotent merge: the last
-change is the greatest (event_ts, change_id), so late changes never
-override newer ones, and a change id already seen is not applied again.
-Repeated deliveries arrive at the same ingest instant, so change ids are
-remembered only for ``DEDUP_HORIZON_US`` of arrival time, which keeps the
-state of a busy finding bounded.
+State lives in the checkpointed state store, so a restart on the same
+checkpoint resumes from saved progress. The update is a commutative,
+idempotent merge: the last change is the greatest (event_ts, change_id),
+so late changes never override newer ones, and a change id already seen is
+not applied again. The finding state itself is a built-in streaming
+aggregate; the per-audit counts need each finding's previous state as
+well, which ``applyInPandasWithState`` keeps. Repeated deliveries arrive at
+the same ingest instant, so change ids are remembered only for a bounded
+span of arrival time.
 """
 
 from __future__ import annotations
@@ -108,30 +109,54 @@ def change_stream(spark: SparkSession, source: str, files_per_trigger: int | Non
     return reader.parquet(source)
 
 
+# Repeated deliveries of a change arrive at the same instant; change ids are
+# remembered this long in arrival time to drop them.
+DEDUP_DELAY = "1 day"
+
+
+def finding_last_changes(stream: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
+    """Streaming aggregate per finding: its last change by (event_ts,
+    change_id) and the number of distinct changes applied.
+
+    Repeated deliveries are dropped within a watermark on arrival time, so
+    the de-duplication state stays bounded; the aggregate is a max over a
+    struct and a count, kept in the JVM state store.
+    """
+    deduped = (stream.withWatermark("ingest_ts", dedup_delay)
+               .dropDuplicatesWithinWatermark(["change_id"]))
+    last = F.max(F.struct("event_ts", "change_id", "op", normalise_status("finding_status").alias("status")))
+    return deduped.groupBy("finding_id").agg(last.alias("last"),
+                                             F.count(F.lit(1)).cast("long").alias("applied_changes"))
+
+
 def run_findings_state_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              files_per_trigger: int | None = None) -> None:
+                              files_per_trigger: int | None = None, dedup_delay: str = DEDUP_DELAY) -> None:
     """Process every delivery available under ``source`` and stop.
 
-    Each micro-batch appends the new state of the findings it touched to
-    the Parquet table at ``sink`` (an exactly-once file sink); the current
-    state of a finding is its latest appended row. Rerunning on the same
-    checkpoint resumes where the last run stopped.
+    Each micro-batch writes the new state of the findings it touched as
+    its own folder ``batch=<id>`` of the table at ``sink`` (a replayed batch
+    rewrites the same folder); the current state of a finding is its row
+    with the most applied changes. Rerunning on the same checkpoint resumes
+    where the last run stopped.
     """
-    updates = finding_updates(change_stream(spark, source, files_per_trigger))
-    query = (updates.writeStream.format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("finding_id", "last", "applied_changes").write.mode("overwrite").parquet(
+            f"{sink}/batch={batch_id}")
+
+    updates = finding_last_changes(change_stream(spark, source, files_per_trigger), dedup_delay)
+    query = (updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .outputMode("update").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_finding_state(spark: SparkSession, sink: str) -> DataFrame:
-    """Current state per finding from the appended state rows."""
-    rows = spark.read.schema(UPDATE_SCHEMA).parquet(sink)
-    latest = latest_per_key(rows, "finding_id", [F.col("applied_changes")],
-                            ["op", "change_id", "event_us", "finding_status", "applied_changes"])
+    """Current state per finding from the written state rows."""
+    rows = spark.read.parquet(sink)
+    latest = latest_per_key(rows, "finding_id", [F.col("applied_changes")], ["last", "applied_changes"])
     return latest.select(
-        "finding_id", "op", "change_id", F.timestamp_micros("event_us").alias("event_ts"),
-        "finding_status", (F.col("op") == "DELETE").alias("is_deleted"), "applied_changes")
+        "finding_id", F.col("last.op").alias("op"), F.col("last.change_id").alias("change_id"),
+        F.col("last.event_ts").alias("event_ts"), F.col("last.status").alias("finding_status"),
+        (F.col("last.op") == "DELETE").alias("is_deleted"), "applied_changes")
 
 
 COUNT_COLUMNS = ["open_findings", "in_progress", "closed", "findings"]
