@@ -2,7 +2,9 @@
 
 A change is identified by its ``change_id``; repeated deliveries are
 identical rows. A finding's changes are ordered by event time, then by
-change id, whatever order they arrived in.
+change id, whatever order they arrived in. Previous and next changes of a
+finding come from ``with_neighbours``, so a finding with very many changes
+still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from auditlake.functions import (
 )
 from auditlake.functions.text import SPACE_SEPARATORS
 from auditlake.operators import latest_per_key
+from auditlake.operators.sequence import with_neighbours
 
 FEED_COLUMNS = ["change_id", "op", "event_ts", "ingest_ts", "finding_id", "audit_id", "finding_status",
                 "finding_severity", "finding_rag_status", "due_date", "closed_date", "owner"]
@@ -46,8 +49,9 @@ def change_order(prefix: str = "") -> list[Column]:
     return [F.col(f"{prefix}event_ts"), F.col(f"{prefix}change_id")]
 
 
-def _by_finding() -> Window:
-    return Window.partitionBy("finding_id").orderBy("event_ts", "change_id")
+def _hour_piece() -> Column:
+    """Pieces of a finding's change history: one per hour of event time."""
+    return F.floor(F.unix_micros("event_ts") / 3_600_000_000)
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
@@ -82,8 +86,8 @@ def finding_status_history(feed: DataFrame) -> DataFrame:
     """Validity intervals of each finding's status: one row per change that
     is not a DELETE, valid until the finding's next change of any kind."""
     changes = normalised_changes(feed)
-    nxt = F.lead("event_ts").over(_by_finding())
-    return (changes.withColumn("valid_to", nxt)
+    return (with_neighbours(changes, "finding_id", ["event_ts", "change_id"], _hour_piece(),
+                                 nxt={"valid_to": "event_ts"})
             .where(F.col("op") != "DELETE")
             .select("finding_id", "change_id", "finding_status", "finding_rag_status",
                     F.col("event_ts").alias("valid_from"), "valid_to",
@@ -124,8 +128,10 @@ def status_transition_counts(feed: DataFrame) -> DataFrame:
     finding; a DELETE has status 'Deleted'."""
     changes = normalised_changes(feed).withColumn(
         "__status", F.when(F.col("op") == "DELETE", F.lit("Deleted")).otherwise(F.col("finding_status")))
-    moves = changes.select("finding_id", F.lag("__status").over(_by_finding()).alias("from_status"),
-                           F.col("__status").alias("to_status")).where(F.col("from_status").isNotNull())
+    moves = (with_neighbours(changes, "finding_id", ["event_ts", "change_id"], _hour_piece(),
+                             prev={"from_status": "__status"})
+             .select("finding_id", "from_status", F.col("__status").alias("to_status"))
+             .where(F.col("from_status").isNotNull()))
     return moves.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).cast("long").alias("transitions"),
         F.count_distinct("finding_id").cast("long").alias("findings"))
@@ -135,11 +141,9 @@ def reopened_findings(feed: DataFrame) -> DataFrame:
     """Findings closed and later open or in progress again: the first close,
     the first reopening after it and the number of Closed-to-open moves."""
     changes = normalised_changes(feed)
-    s = F.col("state_status")
-    prior = _by_finding().rowsBetween(Window.unboundedPreceding, -1)
-    marked = changes.select(
-        "finding_id", "event_ts", "change_id", s.alias("s"),
-        F.last(s, ignorenulls=True).over(prior).alias("prev_s"))
+    marked = with_neighbours(changes.select("finding_id", "event_ts", "change_id", F.col("state_status").alias("s")),
+                             "finding_id", ["event_ts", "change_id"], _hour_piece(),
+                             prev_non_null={"prev_s": "s"})
     reopening = F.col("s").isin("Open", "In Progress")
     first_close = (marked.where(F.col("s") == "Closed").groupBy("finding_id")
                    .agg(F.min(F.struct("event_ts", "change_id")).alias("__close")))

@@ -148,3 +148,18 @@ def test_stratified_sample_is_exact_and_reproducible(spark):
     assert counts == {"big": (225, 4500), "small": (25, 500), "single": (1, 1)}
     assert sorted(r.id for r in one.collect()) == sorted(r.id for r in two.collect())
     assert one.select("id").distinct().count() == one.count()
+
+
+def test_neighbours_across_pieces_match_a_plain_window(spark):
+    from pyspark.sql import Window
+    from auditlake.operators.sequence import with_neighbours
+    rng = random.Random(5)
+    rows = [("hot", i, rng.choice(["a", None, "b"])) for i in range(3000)]
+    rows += [(f"k{i % 7}", i, rng.choice(["c", None])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    got = with_neighbours(df, "k", ["t"], F.floor(F.col("t") / 97), nxt={"n": "t"}, prev={"p": "v"},
+                          prev_non_null={"l": "v"})
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", "v", F.lead("t").over(w).alias("n"), F.lag("v").over(w).alias("p"),
+                     F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("l"))
+    assert sorted(got.select("k", "t", "v", "n", "p", "l").collect()) == sorted(want.collect())
