@@ -63,6 +63,10 @@ def _changes(stream: DataFrame) -> DataFrame:
 
 
 def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # The merge does not depend on row order: the last change is the
+    # greatest (event_us, change_id), and repeated deliveries of a change id
+    # are identical rows. Columns are read as arrays, since the per-group
+    # cost of pandas row access dominates for the usual one or two changes.
     if state.exists:
         ev, cid, op, status, audit, applied, seen_ids, seen_ingest = state.get
         seen = dict(zip(seen_ids or [], seen_ingest or []))
@@ -72,25 +76,27 @@ def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     prev = (op, status, audit)
     best = (ev, cid) if ev is not None else None
     for pdf in batches:
-        for row in pdf.sort_values(["ingest_us", "change_id"]).itertuples(index=False):
-            if row.change_id in seen:
+        columns = [pdf[c].to_numpy() for c in ("change_id", "ingest_us", "event_us", "op", "status", "audit_id")]
+        for c_id, in_us, ev_us, c_op, c_status, c_audit in zip(*columns):
+            c_id = int(c_id)
+            if c_id in seen:
                 continue
-            seen[row.change_id] = row.ingest_us
+            seen[c_id] = int(in_us)
             applied += 1
-            k = (row.event_us, row.change_id)
+            k = (int(ev_us), c_id)
             if best is None or k > best:
                 best = k
-                ev, cid, op, status, audit = row.event_us, row.change_id, row.op, row.status, row.audit_id
+                ev, cid, op, status, audit = k[0], c_id, c_op, c_status, c_audit
     if not seen:
         return
     horizon = max(seen.values()) - DEDUP_HORIZON_US
     seen = {c: t for c, t in seen.items() if t >= horizon}
     state.update((ev, cid, op, status, audit, applied, list(seen), list(seen.values())))
-    yield pd.DataFrame([{
-        "finding_id": key[0], "op": op, "change_id": cid, "event_us": ev, "finding_status": status,
-        "audit_id": audit, "applied_changes": applied,
-        "prev_op": prev[0], "prev_status": prev[1], "prev_audit_id": prev[2],
-    }])
+    yield pd.DataFrame({
+        "finding_id": [key[0]], "op": [op], "change_id": [cid], "event_us": [ev], "finding_status": [status],
+        "audit_id": [audit], "applied_changes": [applied],
+        "prev_op": [prev[0]], "prev_status": [prev[1]], "prev_audit_id": [prev[2]],
+    })
 
 
 def finding_updates(stream: DataFrame) -> DataFrame:
