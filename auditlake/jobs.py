@@ -29,6 +29,12 @@ def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_key_report(quality.read_raw(spark, base_dir))
 
 
+def entity_skew_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of findings, audits, risk links and changes held by the
+    busiest audits, entities and findings."""
+    return quality.entity_skew_profile(quality.read_raw(spark, base_dir, [t for _, t, _ in quality.SKEW_RELATIONS]))
+
+
 def column_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing, blank and distinct values of every column of the extracts
     and the change feed."""

@@ -1,0 +1,25 @@
+"""Finding risk links classified by what silver did with their finding,
+on small rows built here."""
+
+from auditlake.plans import quality
+
+
+def test_links_by_silver_outcome(spark):
+    risks = spark.createDataFrame(
+        [("FR-1", "F-kept"), ("FR-2", "F-kept"), ("FR-3", "F-both"), ("FR-4", "F-rej"),
+         ("FR-5", "F-rej"), ("FR-6", "F-gone"), ("FR-7", None), ("FR-8", "F-late")],
+        "finding_risk_id string, finding_id string")
+    findings = spark.createDataFrame([("F-kept",), ("F-kept",), ("F-both",)], "finding_id string")
+    rejects = spark.createDataFrame(
+        [("F-both", "missing_audit_id"), ("F-rej", "closed_before_opened"),
+         ("F-rej", "invalid_opened_date"), ("F-late", "closed_before_opened"), (None, "missing_finding_id")],
+        "finding_id string, reject_reason string")
+    got = {(r.link_status, r.reject_reason): (r.links, r.findings)
+           for r in quality.finding_risk_link_quality(risks, findings, rejects).collect()}
+    assert got == {
+        ("kept", None): (3, 2),
+        ("rejected", "invalid_opened_date"): (2, 1),
+        ("rejected", "closed_before_opened"): (1, 1),
+        ("unmatched", None): (1, 1),
+        ("no_finding_id", None): (1, 0),
+    }

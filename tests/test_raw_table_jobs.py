@@ -11,6 +11,7 @@ CASES = {
     "orphan_key_report": quality.ORPHAN_KEY_REPORT_SQL,
     "duplicate_key_report": quality.DUPLICATE_KEY_REPORT_SQL,
     "column_null_profile": quality.COLUMN_NULL_PROFILE_SQL,
+    "entity_skew_profile": quality.ENTITY_SKEW_PROFILE_SQL,
     "category_value_profile": quality.CATEGORY_VALUE_PROFILE_SQL,
     "date_quality_profile": quality.DATE_QUALITY_PROFILE_SQL,
     "finding_text_search": quality.finding_text_search_sql(jobs.DEFAULT_TERMS),
