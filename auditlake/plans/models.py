@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
@@ -21,12 +21,27 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from auditlake.functions import reporting_date, word_tokens
 from auditlake.operators.similarity import finding_text
+from auditlake.sources.lake import scratch_root
 
 SEVERITIES = ["Critical", "High", "Medium", "Low"]
 SEGMENT_LABELS = ["low", "moderate", "elevated", "high"]
 SEED = 7
 
 
+def fitted(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
+    """Fit ``pipeline`` on ``df``, save the model under the session's
+    checkpoint folder and return the saved copy.
+
+    A model straight from ``fit`` keeps its training summary, which holds
+    the session; once the session has used an ``Observation`` it can no
+    longer be shipped to tasks. The reloaded model has no summary, and the
+    saved copy records exactly what scored the rows.
+    """
+    path = f"{scratch_root(df.sparkSession)}/model"
+    pipeline.fit(df).save(path)
+    return PipelineModel.load(path)
+
+
 def entity_risk_segments(gold: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
     """Cluster entities into ``k`` risk profiles by band averages, risk
     counts and finding counts (standardised; a missing average counts as 0
@@ -41,11 +56,11 @@ def entity_risk_segments(gold: DataFrame, k: int = 4, seed: int = SEED) -> DataF
         *[F.col(c).isNull().cast("double").alias(f"__missing_{c}") for c in avgs],
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(f"__{c}") for c in counts])
     cols = [f"__{c}" for c in avgs] + [f"__missing_{c}" for c in avgs] + [f"__{c}" for c in counts]
-    model = Pipeline(stages=[
+    model = fitted(Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="__raw"),
         StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True),
         KMeans(featuresCol="__features", predictionCol="__cluster", k=k, seed=seed),
-    ]).fit(feats)
+    ]), feats)
     assigned = model.transform(feats)
     order = (assigned.groupBy("__cluster")
              .agg(F.avg(F.coalesce("risk_score_avg_current", F.lit(0.0))).alias("__mean"))
@@ -122,9 +137,9 @@ def finding_severity_classifier(latest: DataFrame, seed: int = SEED,
         ])
 
     train, test = labelled.randomSplit([1 - holdout, holdout], seed=seed)
-    scored = pipeline().fit(train).transform(test)
+    scored = fitted(pipeline(), train).transform(test)
     accuracy = scored.agg(F.avg((F.col("__pred") == F.col("__label")).cast("double"))).first()[0] or 0.0
-    model = pipeline().fit(labelled)
+    model = fitted(pipeline(), labelled)
     unknown = data.where(F.col("finding_severity") == "Unknown")
     out = model.transform(unknown)
     names = F.array(*[F.lit(s) for s in SEVERITIES])
@@ -172,9 +187,9 @@ def overdue_likelihood_model(latest: DataFrame, audits: DataFrame, entities: Dat
                          & F.col("due_date").isNotNull())
               .withColumn("__label", (F.col("closed_date") > F.col("due_date")).cast("double")))
     train, test = closed.randomSplit([1 - holdout, holdout], seed=seed)
-    scored = pipeline().fit(train).transform(test)
+    scored = fitted(pipeline(), train).transform(test)
     accuracy = scored.agg(F.avg((F.col("__pred") == F.col("__label")).cast("double"))).first()[0] or 0.0
-    model = pipeline().fit(closed)
+    model = fitted(pipeline(), closed)
     open_ = base.where(F.col("finding_status") != "Closed").withColumn("__label", F.lit(0.0))
     out = model.transform(open_).select(
         "finding_id", vector_to_array("__prob")[1].alias("overdue_probability"),
