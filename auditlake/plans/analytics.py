@@ -34,6 +34,51 @@ def overdue_findings_by_entity(latest: DataFrame, audits: DataFrame,
             .withColumn("max_days_overdue", F.datediff(d, F.col("oldest_due_date")).cast("long")))
 
 
+def owner_finding_followup(latest: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per finding owner with unclosed findings: how many, how many open and
+    in progress, how many overdue and how many of them are critical or high,
+    the oldest missed due date and how many days ago it was. One grouped
+    aggregate over the latest findings, combined map-side, so an owner with
+    a large share of the findings does not land in one task."""
+    d = reporting_date(as_of)
+    status, overdue = F.col("finding_status"), F.col("is_overdue")
+    unclosed = latest.where(F.col("owner").isNotNull() & (status != "Closed"))
+    return (unclosed.groupBy("owner").agg(
+                F.count(F.lit(1)).cast("long").alias("unclosed_findings"),
+                F.count(F.when(status == "Open", F.lit(1))).cast("long").alias("open_findings"),
+                F.count(F.when(status == "In Progress", F.lit(1))).cast("long").alias("in_progress"),
+                F.count(F.when(overdue, F.lit(1))).cast("long").alias("overdue_findings"),
+                F.count(F.when(overdue & F.col("finding_severity").isin("Critical", "High"), F.lit(1)))
+                .cast("long").alias("overdue_critical_or_high"),
+                F.min(F.when(overdue, F.col("due_date"))).alias("oldest_missed_due_date"))
+            .withColumn("max_days_overdue", F.datediff(d, F.col("oldest_missed_due_date")).cast("long")))
+
+
+def audit_cycle_times(audits: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per audit type and year of completion: completed audits, average and
+    longest days from actual start to actual end, and audits that started
+    later than planned.
+
+    Each audit counts once, as its most recently updated row (remaining ties
+    go to the greatest status, then dates). An audit counts when its status
+    reads Completed in any case, both actual dates are present, the end is
+    not before the start and not after the reporting date.
+    """
+    d = reporting_date(as_of)
+    cols = ["audit_type", "audit_status", "planned_start_date", "actual_start_date", "actual_end_date"]
+    order = [F.col("updated_date")] + [F.col(c) for c in cols[1:]] + [F.col("audit_type")]
+    one = latest_per_key(audits.where(F.col("audit_id").isNotNull()), "audit_id", order, cols)
+    start, end = F.col("actual_start_date"), F.col("actual_end_date")
+    done = one.where((F.upper(F.col("audit_status")) == "COMPLETED") & start.isNotNull() & end.isNotNull()
+                     & (end >= start) & (end <= d))
+    days = F.datediff(end, start)
+    return (done.groupBy("audit_type", F.year(end).alias("end_year")).agg(
+                F.count(F.lit(1)).cast("long").alias("completed_audits"),
+                F.avg(days).alias("avg_cycle_days"),
+                F.max(days).cast("long").alias("max_cycle_days"),
+                F.count(F.when(start > F.col("planned_start_date"), F.lit(1))).cast("long").alias("late_starts")))
+
+
 AGE_BUCKETS = [("future", None, -1), ("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180),
                ("181-365", 181, 365), ("over_365", 366, None)]
 
