@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from auditlake.operators import latest_per_key
+from auditlake.operators.sequence import with_neighbours
 from auditlake.schemas import RAW_COLUMNS
 
 MERGED_AUDIT_COLUMNS = ["audit_id", "entity_id", "audit_status", "audit_rating", "actual_end_date",
@@ -16,19 +17,22 @@ def entity_history_scd2(entities: DataFrame) -> DataFrame:
 
     Rows equal in every data column count once. Versions are ordered by
     updated_date (NULL first), ties by the other columns; a version is
-    valid from its updated_date until the next version's.
+    valid from its updated_date until the next version's. Versions are
+    numbered and linked to the next one per (entity, day of updated_date)
+    piece, so an entity with very many versions spreads over many tasks.
     """
     data_cols = RAW_COLUMNS["auditable_entities"]
-    versions = entities.select(*data_cols).distinct()
+    versions = entities.select(*data_cols).distinct().withColumn("__one", F.lit(1))
     others = [c for c in data_cols if c not in ("entity_id", "updated_date")]
-    w = Window.partitionBy("entity_id").orderBy(F.asc_nulls_first("updated_date"),
-                                                *[F.asc_nulls_first(c) for c in others])
-    return versions.select(
-        "entity_id", F.row_number().over(w).cast("long").alias("version"),
-        "entity_name", "business_unit", "region", "status",
-        F.col("updated_date").alias("valid_from"),
-        F.lead("updated_date").over(w).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"))
+    # Day number of updated_date; NULL dates sort first, so they take the
+    # smallest piece.
+    piece = F.coalesce(F.unix_date("updated_date"), F.lit(-(2 ** 31)))
+    linked = with_neighbours(versions, "entity_id", ["updated_date", *others], piece,
+                             nxt={"valid_to": "updated_date", "__next": "__one"}, position="version")
+    return linked.select(
+        "entity_id", "version", "entity_name", "business_unit", "region", "status",
+        F.col("updated_date").alias("valid_from"), "valid_to",
+        F.col("__next").isNull().alias("is_current"))
 
 
 def audits_merge_latest(existing: DataFrame, extract: DataFrame) -> DataFrame:

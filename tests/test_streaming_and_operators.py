@@ -158,8 +158,9 @@ def test_neighbours_across_pieces_match_a_plain_window(spark):
     rows += [(f"k{i % 7}", i, rng.choice(["c", None])) for i in range(200)]
     df = spark.createDataFrame(rows, "k string, t long, v string")
     got = with_neighbours(df, "k", ["t"], F.floor(F.col("t") / 97), nxt={"n": "t"}, prev={"p": "v"},
-                          prev_non_null={"l": "v"})
+                          prev_non_null={"l": "v"}, position="pos")
     w = Window.partitionBy("k").orderBy("t")
     want = df.select("k", "t", "v", F.lead("t").over(w).alias("n"), F.lag("v").over(w).alias("p"),
-                     F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("l"))
-    assert sorted(got.select("k", "t", "v", "n", "p", "l").collect()) == sorted(want.collect())
+                     F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("l"),
+                     F.row_number().over(w).cast("long").alias("pos"))
+    assert sorted(got.select("k", "t", "v", "n", "p", "l", "pos").collect()) == sorted(want.collect())
