@@ -94,29 +94,42 @@ def finding_status_history(feed: DataFrame) -> DataFrame:
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+# Arrival-time levels of the watermark, in microseconds: minute, second,
+# millisecond and microsecond. Each level looks back over the earlier slots of
+# its parent slot (at most 60 or 1,000 rows per window partition); only the
+# minute level is one ordered table, with one row per minute of the feed.
+ARRIVAL_LEVELS = [MICROS_PER_MINUTE, 1_000_000, 1_000, 1]
+
+
 def late_change_report(feed: DataFrame, delay_hours: int = 24) -> DataFrame:
     """Changes behind the event-time watermark at their arrival.
 
     The watermark of a change is the greatest event time among changes that
-    arrived strictly before it, less ``delay_hours``. Arrivals are grouped
-    into minutes; the running maximum over the minute table (one row per
-    minute of arrival time, bounded by the feed's time span) covers earlier
-    minutes, and a window within the minute covers earlier arrivals of the
-    same minute.
+    arrived strictly before it, less ``delay_hours``. Changes are first
+    reduced to one row per arrival instant (its greatest event time). The
+    greatest event time before an instant is the greatest over earlier
+    minutes, earlier seconds of its minute, earlier milliseconds of its
+    second and earlier microseconds of its millisecond; each of these is a
+    running maximum over a small table of slots. The changes then join the
+    watermark of their arrival instant, so an instant or minute that holds
+    many changes never gathers them in one task.
     """
     changes = finding_changes_dedup(feed).withColumns({
         "__ingest": F.unix_micros("ingest_ts"), "__event": F.unix_micros("event_ts")})
-    changes = changes.withColumn("__minute", F.floor(F.col("__ingest") / MICROS_PER_MINUTE))
-    minutes = changes.groupBy("__minute").agg(F.max("__event").alias("__max"))
-    earlier = Window.orderBy("__minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = minutes.withColumn("__before", F.max("__max").over(earlier)).select("__minute", "__before")
-    within = (Window.partitionBy("__minute").orderBy("__ingest")
-              .rangeBetween(Window.unboundedPreceding, -1))
-    mark = F.greatest(F.col("__before"), F.col("__within"))
-    with_mark = (changes.withColumn("__within", F.max("__event").over(within))
-                 .join(minutes, "__minute")
-                 .withColumn("__mark", mark - F.lit(delay_hours * 3_600_000_000)))
-    return (with_mark.where(F.col("__event") < F.col("__mark"))
+    instants = changes.groupBy("__ingest").agg(F.max("__event").alias("__max"))
+    marks = instants.select("__ingest")
+    for i, unit in enumerate(ARRIVAL_LEVELS):
+        slot = F.floor(F.col("__ingest") / unit)
+        parent = F.floor(F.col("__ingest") / ARRIVAL_LEVELS[i - 1]) if i else F.lit(0)
+        earlier = Window.partitionBy("__parent").orderBy("__slot").rowsBetween(Window.unboundedPreceding, -1)
+        level = (instants.groupBy(parent.alias("__parent"), slot.alias("__slot"))
+                 .agg(F.max("__max").alias("__slot_max"))
+                 .select("__slot", F.max("__slot_max").over(earlier).alias(f"__before{i}")))
+        marks = marks.withColumn("__slot", slot).join(level, "__slot").drop("__slot")
+    before = F.greatest(*[F.col(f"__before{i}") for i in range(len(ARRIVAL_LEVELS))])
+    marks = marks.select("__ingest", (before - F.lit(delay_hours * 3_600_000_000)).alias("__mark"))
+    return (changes.join(marks, "__ingest")
+            .where(F.col("__event") < F.col("__mark"))
             .select("change_id", "finding_id", "event_ts", "ingest_ts",
                     F.timestamp_micros("__mark").alias("watermark"),
                     F.floor((F.col("__ingest") - F.col("__event")) / MICROS_PER_MINUTE).cast("long")

@@ -1,6 +1,8 @@
 """Data-quality and change-feed jobs against their DuckDB statements, over
 the sf0.01 tables and the small tables with odd rows."""
 
+import os
+
 import pytest
 
 from auditlake import jobs
@@ -39,3 +41,34 @@ def test_dedup_is_idempotent(spark, data_dir):
     once = changes.finding_changes_dedup(feed)
     twice = changes.finding_changes_dedup(once)
     assert once.count() == twice.count() == feed.select("change_id").distinct().count()
+
+
+def test_late_changes_against_brute_force(spark):
+    # Made-up feed: arrivals share minutes, seconds, milliseconds and exact
+    # instants (one instant holds many changes), events run up to two days late.
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 6, 1)
+    offsets = [0, 1, 999, 1000, 1001, 999_999, 1_000_000, 59_999_999, 60_000_000, 61_000_001]
+    rows = []
+    for i in range(600):
+        ingest = base + dt.timedelta(minutes=rng.randrange(0, 4000),
+                                     microseconds=rng.choice(offsets))
+        if i % 5 == 0:
+            ingest = base + dt.timedelta(minutes=1500)
+        event = ingest - dt.timedelta(minutes=rng.choice([0, 1, 30, 60 * 23, 60 * 25, 60 * 48]))
+        rows.append((i, "UPDATE", event.replace(second=0, microsecond=0), ingest, f"FND-{i % 40}",
+                     None, "Open", None, None, None, None, None))
+    feed = spark.createDataFrame(rows, spark.read.parquet(
+        f"{os.environ['TEST_DATA_DIR']}/sf0.01/finding_updates.parquet").schema)
+    got = {(r.change_id, r.watermark, r.delay_minutes) for r in changes.late_change_report(feed).collect()}
+    want = set()
+    for cid, _, event, ingest, *_ in rows:
+        earlier = [e for _, _, e, t, *_ in rows if t < ingest]
+        if earlier:
+            mark = max(earlier) - dt.timedelta(hours=24)
+            if event < mark:
+                want.add((cid, mark, int((ingest - event).total_seconds() // 60)))
+    assert want and got == want
