@@ -86,3 +86,8 @@ def reopened_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def finding_time_to_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours from creation to first closing for findings inserted by the feed."""
     return changes.finding_time_to_close(_feed(spark, base_dir))
+
+
+def due_date_extensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings whose due date the change feed moved later, with the days added."""
+    return changes.due_date_extensions(_feed(spark, base_dir))

@@ -17,6 +17,7 @@ from auditlake.functions import (
 from auditlake.functions.text import SPACE_SEPARATORS
 from auditlake.operators import latest_per_key
 from auditlake.operators.sequence import with_neighbours
+from auditlake.plans.quality import date_sql
 
 FEED_COLUMNS = ["change_id", "op", "event_ts", "ingest_ts", "finding_id", "audit_id", "finding_status",
                 "finding_severity", "finding_rag_status", "due_date", "closed_date", "owner"]
@@ -192,6 +193,32 @@ def finding_time_to_close(feed: DataFrame) -> DataFrame:
                     ((F.unix_micros(closed) - F.unix_micros(created)) / 3_600_000_000.0).alias("hours_to_close")))
 
 
+def due_date_extensions(feed: DataFrame) -> DataFrame:
+    """Findings whose due date the change feed moved later.
+
+    Changes count once, in event order. A change extends the due date when
+    its due date (read as a date; none on a DELETE) is later than the
+    finding's latest earlier due date. Per finding with an extension: how
+    many, the first and the latest due date recorded, and the days added by
+    the extensions. The previous due date comes from ``with_neighbours``
+    and the totals from one aggregate per finding that combines map-side.
+    """
+    changes = finding_changes_dedup(feed).withColumn(
+        "__due", F.when(F.col("op") != "DELETE", try_date("due_date")))
+    linked = with_neighbours(changes, "finding_id", ["event_ts", "change_id"], _hour_piece(),
+                             prev_non_null={"__prev_due": "__due"})
+    due, prev = F.col("__due"), F.col("__prev_due")
+    extended = due > prev
+    dated = F.when(due.isNotNull(), F.struct("event_ts", "change_id", due.alias("d")))
+    per_finding = linked.groupBy("finding_id").agg(
+        F.count(F.when(extended, F.lit(1))).cast("long").alias("extensions"),
+        F.min(dated).alias("__first"), F.max(dated).alias("__latest"),
+        F.sum(F.when(extended, F.datediff(due, prev))).cast("long").alias("days_extended"))
+    return (per_finding.where(F.col("extensions") > 0)
+            .select("finding_id", "extensions", F.col("__first.d").alias("first_due_date"),
+                    F.col("__latest.d").alias("latest_due_date"), "days_extended"))
+
+
 # DuckDB SQL over the raw ``finding_updates`` table stating what the jobs
 # above return; tests compare the jobs with it.
 _Z = "'" + SPACE_SEPARATORS + "'"
@@ -282,3 +309,21 @@ SELECT audit_id, count(*) FILTER (WHERE st = 'Open') AS open_findings,
        count(*) FILTER (WHERE st = 'Closed') AS closed
 FROM n WHERE rn = cnt AND op <> 'DELETE' AND audit_id IS NOT NULL GROUP BY audit_id
 """
+
+DUE_DATE_EXTENSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM finding_updates),
+d AS (SELECT finding_id, event_ts, change_id,
+             CASE WHEN op <> 'DELETE' THEN """ + date_sql("due_date") + """ END AS due FROM c),
+p AS (SELECT *,
+        last_value(due IGNORE NULLS) OVER (PARTITION BY finding_id ORDER BY event_ts, change_id
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_due,
+        first_value(due IGNORE NULLS) OVER (PARTITION BY finding_id ORDER BY event_ts, change_id
+          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_due,
+        last_value(due IGNORE NULLS) OVER (PARTITION BY finding_id ORDER BY event_ts, change_id
+          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS latest_due
+      FROM d)
+SELECT finding_id, count(*) FILTER (WHERE due > prev_due) AS extensions,
+       any_value(first_due) AS first_due_date, any_value(latest_due) AS latest_due_date,
+       sum(date_diff('day', prev_due, due)) FILTER (WHERE due > prev_due) AS days_extended
+FROM p GROUP BY finding_id HAVING count(*) FILTER (WHERE due > prev_due) > 0
+"""

@@ -23,6 +23,7 @@ CASES = {
     "status_transition_counts": changes.STATUS_TRANSITION_COUNTS_SQL,
     "reopened_findings": changes.REOPENED_FINDINGS_SQL,
     "finding_time_to_close": changes.FINDING_TIME_TO_CLOSE_SQL,
+    "due_date_extensions": changes.DUE_DATE_EXTENSIONS_SQL,
 }
 
 
@@ -72,3 +73,26 @@ def test_late_changes_against_brute_force(spark):
             if event < mark:
                 want.add((cid, mark, int((ingest - event).total_seconds() // 60)))
     assert want and got == want
+
+
+def test_due_date_extensions_on_built_rows(spark, data_dir):
+    # Made-up changes of two findings, listed out of event order, with a
+    # repeated delivery, a pull-in, a junk date and a DELETE in between.
+    import datetime as dt
+
+    t = dt.datetime(2026, 6, 1)
+    rows = [
+        (1, "INSERT", t, t, "F-1", "A", "Open", None, None, "2026-07-01", None, "o"),
+        (3, "UPDATE", t + dt.timedelta(days=2), t, "F-1", "A", "Open", None, None, "n/a", None, "o"),
+        (2, "UPDATE", t + dt.timedelta(days=1), t, "F-1", "A", "Open", None, None, " 2026-07-11 ", None, "o"),
+        (2, "UPDATE", t + dt.timedelta(days=1), t, "F-1", "A", "Open", None, None, " 2026-07-11 ", None, "o"),
+        (4, "UPDATE", t + dt.timedelta(days=3), t, "F-1", "A", "Open", None, None, "2026-07-05", None, "o"),
+        (5, "DELETE", t + dt.timedelta(days=4), t, "F-1", None, None, None, None, None, None, None),
+        (6, "UPDATE", t + dt.timedelta(days=5), t, "F-1", "A", "Open", None, None, "2026-07-20", None, "o"),
+        (7, "INSERT", t, t, "F-2", "A", "Open", None, None, "2026-07-01", None, "o"),
+        (8, "UPDATE", t + dt.timedelta(days=1), t, "F-2", "A", "Open", None, None, "2026-06-20", None, "o"),
+    ]
+    schema = spark.read.parquet(f"{data_dir}/sf0.01/finding_updates.parquet").schema
+    got = [tuple(r) for r in changes.due_date_extensions(spark.createDataFrame(rows, schema)).collect()]
+    # F-1: +10 days (07-01 to 07-11), then after the pull-in to 07-05, +15 days.
+    assert got == [("F-1", 2, dt.date(2026, 7, 1), dt.date(2026, 7, 20), 25)]
