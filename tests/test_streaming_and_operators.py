@@ -139,6 +139,14 @@ def test_connected_components_follow_chains(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "f": "a", "d": "d", "e": "d"}
 
 
+def test_connected_components_settle_on_a_long_shuffled_chain(spark):
+    ids = list(range(1000))
+    random.Random(1).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(3000, 3000), (None, 5)], "a long, b long")
+    got = {r.vertex: r.component for r in connected_components(edges).collect()}
+    assert got == {**{i: 0 for i in ids}, 3000: 3000}
+
+
 def test_stratified_sample_is_exact_and_reproducible(spark):
     rows = [(f"X{i:05d}", "big" if i % 10 else "small") for i in range(5000)] + [("only", "single")]
     df = spark.createDataFrame(rows, "id string, s string")
