@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from auditlake.sources.lake import checkpoint_root
+from auditlake.sources.lake import checkpoint_root, scratch_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -69,7 +69,11 @@ def mixed(docs: DataFrame, preference: Column | None = None, seed: int = 5) -> D
     kept = docs.drop(*added)
     place = _place(preference, seed)
     measured = kept.select("source", text_size("text").alias("size"), place.alias("place")).checkpoint()
-    cuts = source_cuts(measured)
+    # Read back from files, the table of sources has a known size, by which
+    # Spark decides whether it can be sent to all tasks.
+    folder = f"{scratch_root(docs.sparkSession)}/sources"
+    source_cuts(measured).write.parquet(folder)
+    cuts = docs.sparkSession.read.parquet(folder)
     out = (kept.withColumns({"size": text_size("text"), "__place": place})
            .join(cuts.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")), "left"))
     chosen = (F.col("__place") <= F.col("__cut")) | (F.col("__place") == F.col("__extra"))
