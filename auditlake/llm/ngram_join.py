@@ -165,8 +165,8 @@ def similar_documents(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, r
                     F.first("bands").alias("bands"))
                .select("class_hash", "rep.*", "copies", "bands").checkpoint())
     sought = classes.drop("bands").join(candidate_groups(classes), "class_hash")
-    texts = docs.join(sought, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-    found = compared(texts, min_similarity, tile_rows).checkpoint()
+    tiles = dealt_to_tiles(sought, "candidates", F.col("class_hash"), tile_rows)
+    found = compared(docs, tiles, min_similarity).checkpoint()
     linked = found.groupBy("class_hash").agg(F.sum("links").alias("links"))
     chained = connected_components(found, "class_hash", "joined").withColumnRenamed("vertex", "class_hash")
     settled = (classes.select("class_hash", "doc_id", "copies").join(linked, "class_hash", "left")
@@ -188,12 +188,17 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
         F.col("vertex").alias("class_hash"), F.col("component").alias("candidates"))
 
 
-def compared(texts: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
-    """Compare the texts of each candidate group tile by tile. Returns, for
+def compared(docs: DataFrame, tiles: DataFrame, min_similarity: float) -> DataFrame:
+    """Compare the texts of each tile of the candidate groups. Returns, for
     every class and tile, the documents of the classes linked to it there and
-    the smallest class it reaches (itself included)."""
-    tiled = dealt_to_tiles(texts.select("class_hash", "copies", "candidates", "text"), "candidates",
-                           F.col("class_hash"), tile_rows)
+    the smallest class it reaches (itself included).
+
+    Texts meet their tiles first and are then dealt by tile, so that the tiles
+    of one large group go to many tasks.
+    """
+    tile = ["candidates", "low", "high"]
+    texts = (docs.join(tiles, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash", "low", "high"])
+             .select(*tile, "part", "class_hash", "copies", "text").repartition(*tile))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("class_hash", ignore_index=True)
@@ -205,4 +210,4 @@ def compared(texts: DataFrame, min_similarity: float, tile_rows: int) -> DataFra
         return pd.DataFrame({"class_hash": rows["class_hash"], "links": linked @ rows["copies"].to_numpy(),
                              "joined": rows["class_hash"].to_numpy()[smallest_reachable(linked)]})
 
-    return tiled.groupBy("candidates", "low", "high").applyInPandas(compare, "class_hash long, links long, joined long")
+    return texts.groupBy(*tile).applyInPandas(compare, "class_hash long, links long, joined long")
