@@ -63,7 +63,8 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
             for _, x in by_length(batch["embedding"]):
                 x = unit(x)
                 totals[x.shape[1]] = totals.get(x.shape[1], 0) + x.T @ x
-        yield pd.DataFrame({"dims": list(totals), "cells": [t.ravel() for t in totals.values()]})
+        if totals:
+            yield pd.DataFrame({"dims": list(totals), "cells": [t.ravel() for t in totals.values()]})
 
     cells = (vectors.select("embedding").mapInPandas(outer, "dims int, cells array<double>")
              .select("dims", F.posexplode("cells").alias("cell", "part"))
