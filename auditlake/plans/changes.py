@@ -304,10 +304,10 @@ FROM finding_updates GROUP BY ALL
 """
 
 OPEN_FINDINGS_PER_AUDIT_SQL = _ORDERED_CHANGES_SQL + """
-SELECT audit_id, count(*) FILTER (WHERE st = 'Open') AS open_findings,
-       count(*) FILTER (WHERE st = 'In Progress') AS in_progress,
-       count(*) FILTER (WHERE st = 'Closed') AS closed
-FROM n WHERE rn = cnt AND op <> 'DELETE' AND audit_id IS NOT NULL GROUP BY audit_id
+SELECT audit_id, count(*) FILTER (WHERE live AND st = 'Open') AS open_findings,
+       count(*) FILTER (WHERE live AND st = 'In Progress') AS in_progress,
+       count(*) FILTER (WHERE live AND st = 'Closed') AS closed
+FROM (SELECT *, rn = cnt AND op <> 'DELETE' AS live FROM n) WHERE audit_id IS NOT NULL GROUP BY audit_id
 """
 
 DUE_DATE_EXTENSIONS_SQL = """

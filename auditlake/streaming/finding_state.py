@@ -1,110 +1,34 @@
-"""Running state per finding from the change stream.
-
-State lives in the checkpointed state store, so a restart on the same
-checkpoint resumes from saved progress. The update is a commutative,
-idempotent merge: the last change is the greatest (event_ts, change_id),
-so late changes never override newer ones, and a change id already seen is
-not applied again. The finding state itself is a built-in streaming
-aggregate; the per-audit counts need each finding's previous state as
-well, which ``applyInPandasWithState`` keeps. Repeated deliveries arrive at
-the same ingest instant, so change ids are remembered only for a bounded
-span of arrival time.
+"""Running state per finding from the change stream, and counts per audit.
+
+A finding's state is its last change by (event_ts, change_id), so neither the
+order nor the grouping of arrivals matters. It is kept by built-in streaming
+operators: change ids already seen are dropped, and a maximum per finding is
+held in the state store. Every change id is remembered, since a delivery may
+be repeated or picked up late at any time; the store keeps its data on disk,
+not in executor memory. Each micro-batch writes the states it touched as a
+folder of its own, so a replayed batch rewrites just that folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from auditlake.functions import normalise_status
 from auditlake.operators import latest_per_key
 from auditlake.schemas import CHANGE_FEED_SCHEMA
+from auditlake.sources.files import path_exists
 
-DEDUP_HORIZON_US = 24 * 3_600_000_000
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("event_us", T.LongType()),
-    T.StructField("change_id", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("audit_id", T.StringType()),
-    T.StructField("applied", T.LongType()),
-    T.StructField("seen_ids", T.ArrayType(T.LongType())),
-    T.StructField("seen_ingest", T.ArrayType(T.LongType())),
-])
-
-UPDATE_SCHEMA = T.StructType([
-    T.StructField("finding_id", T.StringType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("change_id", T.LongType()),
-    T.StructField("event_us", T.LongType()),
-    T.StructField("finding_status", T.StringType()),
-    T.StructField("audit_id", T.StringType()),
-    T.StructField("applied_changes", T.LongType()),
-    T.StructField("prev_op", T.StringType()),
-    T.StructField("prev_status", T.StringType()),
-    T.StructField("prev_audit_id", T.StringType()),
-])
-
-STATE_COLUMNS = ["finding_id", "op", "change_id", "event_ts", "finding_status", "is_deleted", "applied_changes"]
-
-
-def _changes(stream: DataFrame) -> DataFrame:
-    return stream.select(
-        "finding_id", "op", "change_id",
-        F.unix_micros("event_ts").alias("event_us"),
-        F.unix_micros("ingest_ts").alias("ingest_us"),
-        normalise_status("finding_status").alias("status"),
-        "audit_id")
-
-
-def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # The merge does not depend on row order: the last change is the
-    # greatest (event_us, change_id), and repeated deliveries of a change id
-    # are identical rows. Columns are read as arrays, since the per-group
-    # cost of pandas row access dominates for the usual one or two changes.
-    if state.exists:
-        ev, cid, op, status, audit, applied, seen_ids, seen_ingest = state.get
-        seen = dict(zip(seen_ids or [], seen_ingest or []))
-    else:
-        ev = cid = op = status = audit = None
-        applied, seen = 0, {}
-    prev = (op, status, audit)
-    best = (ev, cid) if ev is not None else None
-    for pdf in batches:
-        columns = [pdf[c].to_numpy() for c in ("change_id", "ingest_us", "event_us", "op", "status", "audit_id")]
-        for c_id, in_us, ev_us, c_op, c_status, c_audit in zip(*columns):
-            c_id = int(c_id)
-            if c_id in seen:
-                continue
-            seen[c_id] = int(in_us)
-            applied += 1
-            k = (int(ev_us), c_id)
-            if best is None or k > best:
-                best = k
-                ev, cid, op, status, audit = k[0], c_id, c_op, c_status, c_audit
-    if not seen:
-        return
-    horizon = max(seen.values()) - DEDUP_HORIZON_US
-    seen = {c: t for c, t in seen.items() if t >= horizon}
-    state.update((ev, cid, op, status, audit, applied, list(seen), list(seen.values())))
-    yield pd.DataFrame({
-        "finding_id": [key[0]], "op": [op], "change_id": [cid], "event_us": [ev], "finding_status": [status],
-        "audit_id": [audit], "applied_changes": [applied],
-        "prev_op": [prev[0]], "prev_status": [prev[1]], "prev_audit_id": [prev[2]],
-    })
-
-
-def finding_updates(stream: DataFrame) -> DataFrame:
-    """One row per finding touched in a micro-batch: its state after the
-    batch and its state before it (``prev_*``, NULL for a new finding)."""
-    return (_changes(stream).groupBy("finding_id")
-            .applyInPandasWithState(_apply, UPDATE_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+STATE = ["last", "audits", "applied_changes"]
+COUNTS = ["open_findings", "in_progress", "closed"]
+
+# Every so many micro-batches, the rows written so far are folded into one
+# snapshot, which later reads start from.
+SNAPSHOT_BATCHES = 20
 
 
 def change_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -115,117 +39,131 @@ def change_stream(spark: SparkSession, source: str, files_per_trigger: int | Non
     return reader.parquet(source)
 
 
-# Repeated deliveries of a change arrive at the same instant; change ids are
-# remembered this long in arrival time to drop them.
-DEDUP_DELAY = "1 day"
+def finding_last_changes(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate per finding: its last change, the audits that its
+    changes name and the number of distinct changes applied."""
+    last = F.max(F.struct("event_ts", "change_id", "op", normalise_status("finding_status").alias("status"), "audit_id"))
+    return (stream.dropDuplicates(["change_id"]).groupBy("finding_id")
+            .agg(last.alias("last"), F.collect_set("audit_id").alias("audits"),
+                 F.count(F.lit(1)).cast("long").alias("applied_changes")))
 
 
-def finding_last_changes(stream: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Streaming aggregate per finding: its last change by (event_ts,
-    change_id) and the number of distinct changes applied.
+def _run(spark: SparkSession, source: str, checkpoint: str, files_per_trigger: int | None,
+         write: Callable[[DataFrame, int], None]) -> None:
+    """Hand the touched findings of every available delivery to ``write`` and stop."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        updates = finding_last_changes(change_stream(spark, source, files_per_trigger))
+        query = (updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                 .outputMode("update").trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
+def _complete(spark: SparkSession, table: str, kind: str) -> list[int]:
+    """Numbers of the completely written folders ``<kind>=<n>`` of a table."""
+    if not path_exists(spark, table):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    names = [s.getPath().getName() for s in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)]
+    return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{kind}=") and path_exists(spark, f"{table}/{n}/_SUCCESS"))
+
+
+def _rows(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """Rows of a table as of the start of batch ``before``: the newest snapshot
+    and the batches after it. None when nothing was written."""
+    def earlier(n: int) -> bool:
+        return before is None or n < before
+
+    start = max([n for n in _complete(spark, table, "snapshot") if earlier(n)], default=None)
+    parts = [f"{table}/batch={n}" for n in _complete(spark, table, "batch") if earlier(n) and (start is None or n > start)]
+    if start is not None:
+        parts.append(f"{table}/snapshot={start}")
+    return spark.read.parquet(*parts) if parts else None
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "finding_id", [F.col("applied_changes")], STATE)
 
-    Repeated deliveries are dropped within a watermark on arrival time, so
-    the de-duplication state stays bounded; the aggregate is a max over a
-    struct and a count, kept in the JVM state store.
-    """
-    deduped = (stream.withWatermark("ingest_ts", dedup_delay)
-               .dropDuplicatesWithinWatermark(["change_id"]))
-    last = F.max(F.struct("event_ts", "change_id", "op", normalise_status("finding_status").alias("status")))
-    return deduped.groupBy("finding_id").agg(last.alias("last"),
-                                             F.count(F.lit(1)).cast("long").alias("applied_changes"))
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("audit_id").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS])
+
+
+def _append(spark: SparkSession, table: str, batch_id: int, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the rows of one batch, and a snapshot when one is due."""
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    if (batch_id + 1) % SNAPSHOT_BATCHES == 0:
+        fold(_rows(spark, table, batch_id + 1)).write.mode("overwrite").parquet(f"{table}/snapshot={batch_id}")
 
 
 def run_findings_state_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              files_per_trigger: int | None = None, dedup_delay: str = DEDUP_DELAY) -> None:
+                              files_per_trigger: int | None = None) -> None:
     """Process every delivery available under ``source`` and stop.
 
-    Each micro-batch writes the new state of the findings it touched as
-    its own folder ``batch=<id>`` of the table at ``sink`` (a replayed batch
-    rewrites the same folder); the current state of a finding is its row
-    with the most applied changes. Rerunning on the same checkpoint resumes
-    where the last run stopped.
+    The state of the findings that a micro-batch touched is written to the
+    table at ``sink``; a finding's current state is its row with the most
+    applied changes. Rerunning on the same checkpoint resumes where the last
+    run stopped.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("finding_id", "last", "applied_changes").write.mode("overwrite").parquet(
-            f"{sink}/batch={batch_id}")
-
-    updates = finding_last_changes(change_stream(spark, source, files_per_trigger), dedup_delay)
-    query = (updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-             .outputMode("update").trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(spark, source, checkpoint, files_per_trigger,
+         lambda batch, batch_id: _append(spark, sink, batch_id, batch.select("finding_id", *STATE), _latest))
 
 
 def read_finding_state(spark: SparkSession, sink: str) -> DataFrame:
     """Current state per finding from the written state rows."""
-    rows = spark.read.parquet(sink)
-    latest = latest_per_key(rows, "finding_id", [F.col("applied_changes")], ["last", "applied_changes"])
-    return latest.select(
+    return _latest(_rows(spark, sink)).select(
         "finding_id", F.col("last.op").alias("op"), F.col("last.change_id").alias("change_id"),
         F.col("last.event_ts").alias("event_ts"), F.col("last.status").alias("finding_status"),
         (F.col("last.op") == "DELETE").alias("is_deleted"), "applied_changes")
 
 
-COUNT_COLUMNS = ["open_findings", "in_progress", "closed", "findings"]
-
-
-def _deltas(updates: DataFrame) -> DataFrame:
-    def contribution(op, status, audit, sign):
-        live = (op.isNotNull() & (op != "DELETE") & audit.isNotNull())
-        return F.when(live, F.struct(
-            audit.alias("audit_id"),
-            (F.when(status == "Open", sign).otherwise(0)).alias("open_findings"),
-            (F.when(status == "In Progress", sign).otherwise(0)).alias("in_progress"),
-            (F.when(status == "Closed", sign).otherwise(0)).alias("closed"),
-            F.lit(sign).alias("findings")))
+def _counted(last: str, sign: int) -> Column:
+    """What a finding with this last change adds to its audit's counts; an
+    array without elements for a deleted finding and one without an audit."""
+    def one(status: str) -> Column:
+        return F.when(F.col(f"{last}.status") == status, sign).otherwise(0)
 
-    new = contribution(F.col("op"), F.col("finding_status"), F.col("audit_id"), 1)
-    old = contribution(F.col("prev_op"), F.col("prev_status"), F.col("prev_audit_id"), -1)
-    return (updates.select(F.explode(F.array(new, old)).alias("__d")).where(F.col("__d").isNotNull())
-            .select("__d.*"))
+    row = F.struct(F.col(f"{last}.audit_id").alias("audit_id"), one("Open").alias("open_findings"),
+                   one("In Progress").alias("in_progress"), one("Closed").alias("closed"))
+    counts = F.col(f"{last}.audit_id").isNotNull() & (F.col(f"{last}.op") != "DELETE")
+    return F.when(counts, F.array(row)).otherwise(F.array())
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    from auditlake.sources import path_exists
-    if not path_exists(spark, table):
-        return []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    names = [s.getPath().getName() for s in p.getFileSystem(conf).listStatus(p)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and
-                  path_exists(spark, f"{table}/{n}/_SUCCESS"))
+def count_changes(now: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Differences to the counts per audit when findings go from their earlier
+    state to the one they have now. Every audit that a finding's changes name
+    gets a row, if only of zeros."""
+    if earlier is None:
+        both = now.withColumn("was", F.lit(None).cast(now.schema["last"].dataType))
+    else:
+        touched = earlier.join(now.select("finding_id"), "finding_id", "left_semi")
+        both = now.join(_latest(touched).select("finding_id", F.col("last").alias("was")), "finding_id", "left")
+    named = F.transform("audits", lambda a: F.struct(a.alias("audit_id"), *[F.lit(0).alias(c) for c in COUNTS]))
+    return _summed(both.select(F.explode(F.concat(_counted("last", 1), _counted("was", -1), named)).alias("x")).select("x.*"))
 
 
 def run_open_findings_per_audit_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                                        files_per_trigger: int | None = None) -> None:
     """Keep open, in-progress and closed finding counts per audit.
 
-    Each micro-batch turns the findings it touched into -1/+1 contributions
-    (old state out, new state in), sums them per audit and adds them to the
-    previous version of the counts table, written as version ``v=<batch>``.
-    A replayed batch rewrites the same version from the same base, so the
-    counts stay exact across restarts.
+    Each micro-batch writes the states of the findings it touched, looks up
+    the states they had before, and writes the differences per audit, so its
+    cost follows the findings it touched. A replayed batch rewrites the same
+    folders from the same earlier ones, so counts stay exact over restarts.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        deltas = _deltas(batch).groupBy("audit_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
-        base_versions = [v for v in _versions(spark, table) if v < batch_id]
-        if base_versions:
-            base = spark.read.parquet(f"{table}/v={base_versions[-1]}")
-            merged = (base.unionByName(deltas).groupBy("audit_id")
-                      .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS]))
-        else:
-            merged = deltas.select("audit_id", *[F.col(c).cast("long").alias(c) for c in COUNT_COLUMNS])
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    updates = finding_updates(change_stream(spark, source, files_per_trigger))
-    query = (updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+    states, counts = f"{table}/states", f"{table}/counts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append(spark, states, batch_id, batch.select("finding_id", *STATE), _latest)
+        now = spark.read.parquet(f"{states}/batch={batch_id}")
+        _append(spark, counts, batch_id, count_changes(now, _rows(spark, states, batch_id)), _summed)
+
+    _run(spark, source, checkpoint, files_per_trigger, write)
 
 
 def read_open_findings_per_audit(spark: SparkSession, table: str) -> DataFrame:
-    """The latest version of the counts per audit, for audits that are the
-    audit of some finding's last change."""
-    versions = _versions(spark, table)
-    counts = spark.read.parquet(f"{table}/v={versions[-1]}")
-    return counts.where(F.col("findings") > 0).select("audit_id", "open_findings", "in_progress", "closed")
+    """Current counts of every audit that any change names."""
+    return _summed(_rows(spark, f"{table}/counts"))

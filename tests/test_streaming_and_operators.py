@@ -74,6 +74,39 @@ def test_open_findings_per_audit_stream(spark, workdir):
     assert got == {"A1": (0, 0, 2), "A2": (0, 1, 0)}
 
 
+# Made-up backlog for the test: 400 changes over 20 days, findings that move
+# between audits, repeats, deletes, and a last change of the only finding of "gone".
+def backlog():
+    rng = random.Random(9)
+    rows = [change(i, rng.choice(["UPDATE", "UPDATE", "DELETE"]), rng.randrange(30_000), 70 * i, f"F{rng.randrange(60)}",
+                   audit=rng.choice(["A1", "A2", "A3", None]), status=rng.choice(["Open", "closed", "in progress", None]))
+            for i in range(100, 500)]
+    return rows + rows[::9] + [change(1, "INSERT", 0, 1, "G", audit="gone"), change(2, "UPDATE", 5, 6, "G", audit="A1", status="?")]
+
+
+def test_streams_lose_nothing_whatever_the_order_of_deliveries(spark, workdir, monkeypatch):
+    from auditlake.streaming import finding_state
+    monkeypatch.setattr(finding_state, "SNAPSHOT_BATCHES", 3)
+    rows, src = sorted(backlog(), key=lambda r: r[3]), f"{workdir}/src"
+    for n, part in enumerate([4, 1, 5, 0, 3, 2]):
+        write(spark, rows[part::6] if part % 2 else rows[part * 85:(part + 1) * 85], f"{src}/d{n}")
+    taken = spark.read.parquet(f"{src}/d*").distinct().collect()
+    last = {}
+    for r in sorted(taken, key=lambda r: (r.event_ts, r.change_id)):
+        last[r.finding_id] = r
+    streaming.run_findings_state_stream(spark, f"{src}/d*", f"{workdir}/s", f"{workdir}/c1", files_per_trigger=1)
+    got = streaming.read_finding_state(spark, f"{workdir}/s").collect()
+    assert {r.finding_id: r.change_id for r in got} == {k: r.change_id for k, r in last.items()}
+    assert sum(r.applied_changes for r in got) == len(taken)
+    streaming.run_open_findings_per_audit_stream(spark, f"{src}/d*", f"{workdir}/a", f"{workdir}/c2", files_per_trigger=7)
+    want = {r.audit_id: [0, 0, 0] for r in taken if r.audit_id}
+    for r in last.values():
+        if r.op != "DELETE" and r.audit_id and r.finding_status in ("Open", "in progress", "closed"):
+            want[r.audit_id][["Open", "in progress", "closed"].index(r.finding_status)] += 1
+    counts = streaming.read_open_findings_per_audit(spark, f"{workdir}/a").collect()
+    assert {r.audit_id: [r.open_findings, r.in_progress, r.closed] for r in counts} == want
+
+
 def test_daily_counts_stream_counts_each_change_once(spark, workdir):
     src, sink, ck = f"{workdir}/src", f"{workdir}/sink", f"{workdir}/ck"
     write(spark, FIRST, f"{src}/d0001")
