@@ -8,15 +8,17 @@ from pyspark.sql import Column, functions as F
 from auditlake.functions.text import trim_text, _col
 
 # A date is yyyy-m-d with '-' or '/' between the parts, optionally followed
-# by a space or 'T' and a time of day.
-DATE_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
+# by a space or 'T' and a time of day from 00:00 to 23:59:59. Only \z matches
+# the very end of a text; $ also matches before a final line break.
+TIME_OF_DAY = r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)?"
+DATE_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})" + TIME_OF_DAY + r"\z"
 
 # The same rule with the whole date part as group 1.
-DATE_PART = r"^(\d{4}[-/]\d{1,2}[-/]\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
+DATE_PART = r"^(\d{4}[-/]\d{1,2}[-/]\d{1,2})" + TIME_OF_DAY + r"\z"
 
 # A score is a plain decimal number: optional sign, digits, optional
 # fraction. A decimal comma ('7,25') is not accepted.
-SCORE_PATTERN = r"^[+-]?[0-9]+(?:\.[0-9]+)?$"
+SCORE_PATTERN = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def try_date(c: Column | str) -> Column:

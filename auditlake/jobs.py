@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.plans import changes, quality
-from auditlake.sources import raw_table
+from auditlake.sources import parquet_sink, raw_table, scratch_root
 
 # Words looked up by the default text search.
 DEFAULT_TERMS = ["segregation", "duties"]
@@ -19,6 +19,14 @@ def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_table(spark, base_dir, "finding_updates")
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder under the session's checkpoint folder
+    and return it read back."""
+    path = f"{scratch_root(df.sparkSession)}/{name}"
+    parquet_sink(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def orphan_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """References that are missing or point to nothing, per relationship."""
     return quality.orphan_key_report(quality.read_raw(spark, base_dir))
@@ -59,13 +67,13 @@ def finding_text_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def finding_changes_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The change feed with every change once."""
-    return changes.finding_changes_dedup(_feed(spark, base_dir))
+    """The change feed with every change once, written and read back."""
+    return _written(changes.finding_changes_dedup(_feed(spark, base_dir)), "finding_changes")
 
 
 def finding_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Status validity intervals of every finding."""
-    return changes.finding_status_history(_feed(spark, base_dir))
+    """Status validity intervals of every finding, written and read back."""
+    return _written(changes.finding_status_history(_feed(spark, base_dir)), "finding_status_history")
 
 
 def late_change_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auditlake.plans.bronze import bronze_ingest
 from auditlake.plans.gold import gold_amber_findings, gold_entity_risk_evolution
 from auditlake.plans.silver import (
-    SILVER_BUILDERS, silver_findings, silver_findings_latest,
+    SILVER_BUILDERS, finding_rejects, silver_findings, silver_findings_latest,
 )
 from auditlake.schemas import SOURCES
 from auditlake.sources import Lake, materialize_table, run_concurrently
@@ -22,14 +22,20 @@ def build_silver(bronze: dict[str, DataFrame], lake: Lake,
     frames = {"findings": silver_findings(bronze["findings"], as_of)}
     frames.update({table: build(bronze[table]) for table, build in SILVER_BUILDERS.items()})
     return run_concurrently({
-        t: (lambda t=t: materialize_table(frames[t], f"silver_{t}", lake.silver(t))) for t in frames})
+        t: (lambda t=t: materialize_table(frames[t], lake.table("silver", t), lake.silver(t))) for t in frames})
 
 
 def build_findings_latest(bronze_findings: DataFrame, lake: Lake,
                           as_of: dt.date | str | None = None) -> DataFrame:
     """Write the one-row-per-finding table and return it read back."""
     latest = silver_findings_latest(silver_findings(bronze_findings, as_of, keep_row_number=True))
-    return materialize_table(latest, "silver_findings_latest", lake.silver("findings_latest"))
+    return materialize_table(latest, lake.table("silver", "findings_latest"), lake.silver("findings_latest"))
+
+
+def build_finding_rejects(bronze_findings: DataFrame, lake: Lake) -> DataFrame:
+    """Write the quarantine of findings that silver drops and return it read back."""
+    return materialize_table(finding_rejects(bronze_findings), lake.table("silver", "finding_rejects"),
+                             lake.silver("finding_rejects"))
 
 
 def build_gold(silver: dict[str, DataFrame], lake: Lake,
@@ -41,8 +47,9 @@ def build_gold(silver: dict[str, DataFrame], lake: Lake,
                                       silver["findings"], silver["audit_risks"],
                                       silver["finding_risks"], as_of)
     return run_concurrently({
-        "amber_findings": lambda: materialize_table(amber, "gold_amber_findings", lake.gold("amber_findings")),
-        "entity_risk_evolution": lambda: materialize_table(risk, "gold_entity_risk_evolution",
+        "amber_findings": lambda: materialize_table(amber, lake.table("gold", "amber_findings"),
+                                                    lake.gold("amber_findings")),
+        "entity_risk_evolution": lambda: materialize_table(risk, lake.table("gold", "entity_risk_evolution"),
                                                            lake.gold("entity_risk_evolution")),
     })
 
@@ -54,9 +61,11 @@ def read_bronze(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
 
 def full_refresh(spark: SparkSession, raw_dir: str, lake: Lake, batch_id: str | None = None,
                  load_ts: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
-    """Land the extracts, rebuild silver and gold, and return the entity
+    """Land the extracts, rebuild silver with its quarantine and gold, and return the entity
     risk evolution table. One reporting date serves the whole run."""
     as_of = as_of or dt.date.today()
     bronze_ingest(spark, raw_dir, lake, batch_id, load_ts)
-    silver = build_silver(read_bronze(spark, lake), lake, as_of)
+    bronze = read_bronze(spark, lake)
+    silver = build_silver(bronze, lake, as_of)
+    build_finding_rejects(bronze["findings"], lake)
     return build_gold(silver, lake, as_of)["entity_risk_evolution"]

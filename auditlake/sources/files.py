@@ -65,15 +65,16 @@ def append_rows(df: DataFrame, path: str) -> None:
 def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Rebuild a named table in full at ``path`` and return it read back.
 
-    The table is registered as a temporary view under ``name`` so later
-    stages can use ``table_scan``; reading it back also cuts the lineage of
+    The files at ``path`` are registered in the session's catalog under
+    ``name`` for ``table_scan``; with a shared metastore the table can be read
+    by name from other sessions too. Reading it back also cuts the lineage of
     the plan that produced it.
     """
     spark = df.sparkSession
     parquet_sink(df, path)
-    out = spark.read.parquet(path)
-    out.createOrReplaceTempView(name)
-    return out
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.read.parquet(path)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

@@ -33,9 +33,14 @@ def scratch_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """Paths of the layers of one lake rooted at ``root``."""
+    """Paths and table names of the layers of one lake rooted at ``root``.
+    ``prefix`` keeps the names of several lakes in one catalog apart."""
 
     root: str
+    prefix: str = ""
+
+    def table(self, layer: str, name: str) -> str:
+        return f"{self.prefix}{layer}_{name}"
 
     def raw(self, name: str) -> str:
         return f"{self.root}/raw/{name}"

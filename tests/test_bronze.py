@@ -127,3 +127,12 @@ def test_rerun_after_a_stopped_batch_looks_like_only_the_rerun(spark, workdir):
     bronze.bronze_ingest(spark, raw, lake, "B-2", "T2")
     status = {r.source: r for r in bronze.landing_status(spark, lake).collect()}
     assert all(r.batch_ids == ["B-2"] and r.bronze_rows == r.logged_rows == 3 for r in status.values())
+
+
+def test_tables_are_read_by_name_and_lakes_keep_apart(spark, workdir):
+    from auditlake.sources import Lake, materialize_table, table_scan
+    for prefix, n in (("north_", 3), ("south_", 5)):
+        lake = Lake(f"{workdir}/{prefix}", prefix)
+        for rows in (1, n):
+            materialize_table(spark.range(rows).toDF("n"), lake.table("gold", "numbers"), lake.gold("numbers"))
+    assert [table_scan(spark, f"{p}gold_numbers").count() for p in ("north_", "south_")] == [3, 5]

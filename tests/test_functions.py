@@ -34,15 +34,17 @@ def test_upper_code_and_blank(spark):
     ("2024-02-29T10:00", dt.date(2024, 2, 29)),
     ("2026-02-30", None), ("2026-13-01", None), ("31/12/2025", None), ("n/a", None),
     ("", None), ("2024", None), ("2024-01", None), ("2024-01-05 junk", None), (None, None),
+    ("2026-01-05 99:99", None), ("2026-01-05 24:00", None), ("2026-01-05\n", None),
+    ("2026-01-05T23:59:59.5", dt.date(2026, 1, 5)),
 ])
 def test_try_date(spark, text, expected):
     assert one_col(spark, [text]).select(try_date("v")).first()[0] == expected
 
 
 def test_try_score(spark):
-    df = one_col(spark, ["7.25", " 8 ", "7,25", "n/a", "", "-1.5", "+2", "1e3", ".5", None])
+    df = one_col(spark, ["7.25", " 8 ", "7,25", "n/a", "", "-1.5", "+2", "1e3", ".5", None, "7.25\n"])
     assert [r[0] for r in df.select(try_score("v")).collect()] == [7.25, 8.0, None, None, None, -1.5, 2.0,
-                                                                    None, None, None]
+                                                                    None, None, None, None]
 
 
 def test_normalisation_aliases_and_unknown(spark):
