@@ -1,86 +1,23 @@
-"""Near-duplicate texts by word shingles, MinHash and banded LSH.
-
-A vectorised pandas UDF turns each text into the 64-bit hashes of its
-word shingles and the hash of every LSH band of its MinHash signature
-(tokenising needs per-text work; hashing and the signature are numpy
-array operations). Banding, candidate generation and the exact Jaccard
-check of every candidate run as Spark joins and array functions.
-Candidate pairs come only from shared LSH buckets, never from all pairs
-of a group.
+"""Exact near-duplicate texts by word shingles, without comparing all pairs.
+
+Texts with equal shingle sets are taken together first. Two different sets
+can only be similar enough when they share one of their rarest shingles, so
+a join on those finds every candidate, and sizes and positions rule most of
+them out before the sets are compared. Everything runs as joins, aggregates
+and array functions.
 """
 
 from __future__ import annotations
 
-import re
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql import types as T
 
-from auditlake.functions import trim_text
+from auditlake.functions import trim_text, word_tokens
 from auditlake.sources.lake import checkpoint_root
 
-# 20 bands of 4 hashes: a pair with Jaccard 0.8 shares a band with
-# probability 1 - (1 - 0.8^4)^20 > 0.9999, one with 0.3 about 0.15.
-BANDS = 20
-ROWS_PER_BAND = 4
 SHINGLE_WORDS = 3
 
-# Fixed 16-byte key of the shingle hash, so hashes are reproducible.
-HASH_KEY = "auditlake-shingle"[:16]
-
-WORD = re.compile(r"[^\W_]+")
-
-_M1 = np.uint64(0xBF58476D1CE4E5B9)
-_M2 = np.uint64(0x94D049BB133111EB)
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-SIGNATURE_TYPE = T.StructType([
-    T.StructField("shingles", T.ArrayType(T.LongType())),
-    T.StructField("bands", T.ArrayType(T.LongType())),
-])
-
-
-def _mix(z: np.ndarray) -> np.ndarray:
-    """splitmix64 finaliser, elementwise on uint64 arrays (wrapping)."""
-    with np.errstate(over="ignore"):
-        z = z + _GOLDEN
-        z = (z ^ (z >> np.uint64(30))) * _M1
-        z = (z ^ (z >> np.uint64(27))) * _M2
-        return z ^ (z >> np.uint64(31))
-
-
-_SEEDS = _mix(np.arange(1, BANDS * ROWS_PER_BAND + 1, dtype=np.uint64))
-
-
-def text_shingles(text: str, k: int = SHINGLE_WORDS) -> list[str]:
-    """Distinct k-word shingles of a lower-cased text split at every
-    character that is not a letter or digit; fewer words give one shingle
-    of them all."""
-    words = WORD.findall(text.lower())
-    if len(words) <= k:
-        return [" ".join(words)]
-    return list({" ".join(words[i:i + k]) for i in range(len(words) - k + 1)})
-
-
-def signature_of(text: str) -> tuple[list[int], list[int]]:
-    """Sorted shingle hashes and the band hashes of the MinHash signature."""
-    sh = np.asarray(text_shingles(text), dtype=object)
-    hashes = np.unique(pd.util.hash_array(sh, hash_key=HASH_KEY, categorize=False))
-    mins = _mix(hashes[None, :] ^ _SEEDS[:, None]).min(axis=1)
-    rows = mins.reshape(BANDS, ROWS_PER_BAND)
-    acc = _mix(np.arange(BANDS, dtype=np.uint64))
-    for j in range(ROWS_PER_BAND):
-        acc = _mix(acc ^ rows[:, j])
-    return hashes.view(np.int64).tolist(), acc.view(np.int64).tolist()
-
-
-@F.pandas_udf(SIGNATURE_TYPE)
-def text_signature(texts: pd.Series) -> pd.DataFrame:
-    """Shingle hashes and LSH band hashes of each text (NULL as empty)."""
-    out = [signature_of(t if isinstance(t, str) else "") for t in texts]
-    return pd.DataFrame({"shingles": [s for s, _ in out], "bands": [b for _, b in out]})
+# Keeps a similarity that equals the threshold from failing by rounding.
+ROUNDING = 1e-9
 
 
 def finding_text(title: str = "finding_title", description: str = "finding_description") -> Column:
@@ -89,35 +26,82 @@ def finding_text(title: str = "finding_title", description: str = "finding_descr
                        F.coalesce(trim_text(description), F.lit("")))
 
 
+def word_shingles(words: Column, k: int = SHINGLE_WORDS) -> Column:
+    """Distinct 64-bit hashes of the k-word shingles of a word array, sorted;
+    fewer words give one shingle of them all, no words one of its own."""
+    size = F.size(words)
+    shifted = F.arrays_zip(*[F.slice(words, F.lit(i + 1), size) for i in range(k)])
+    whole = F.slice(shifted, F.lit(1), F.greatest(size - (k - 1), F.lit(1)))
+    hashes = F.array_sort(F.array_distinct(F.transform(whole, lambda w: F.xxhash64(w))))
+    return F.when(size > 0, hashes).otherwise(F.array(F.lit(0).cast("long")))
+
+
 def jaccard(a: Column, b: Column) -> Column:
     """Exact Jaccard index of two distinct-value arrays."""
     inter = F.size(F.array_intersect(a, b))
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def similar_pairs(docs: DataFrame, id_col: str, group_col: str, text: Column,
-                  min_similarity: float) -> DataFrame:
-    """Pairs (a < b) of documents in the same group whose shingle sets have
-    a Jaccard index of at least ``min_similarity``.
+def similar_texts(docs: DataFrame, id_col: str, group_col: str, text: Column,
+                  min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Link the texts of each group whose shingle sets have a Jaccard index of
+    at least ``min_similarity``.
 
-    Signatures are computed once and checkpointed, since three joins read
-    them. Documents are bucketed by (group, band, band hash); pairs sharing a
-    bucket are candidates, de-duplicated across bands, and kept when their
-    exact Jaccard index (over 64-bit shingle hashes) reaches the threshold.
+    Returns (members, links): members (id, same) names for every document the
+    smallest id with the same shingle set in its group, and links (a < b,
+    similarity) are the similar pairs of those. Documents without an id or
+    group are left out.
     """
     checkpoint_root(docs.sparkSession)
-    signed = (docs.select(id_col, group_col, text_signature(text).alias("__sig"))
-              .select(id_col, group_col, F.col("__sig.shingles").alias("__sh"),
-                      F.col("__sig.bands").alias("__bands"))
-              .checkpoint())
-    bands = signed.select(id_col, group_col, F.posexplode("__bands").alias("__band", "__bucket"))
-    left = bands.select(F.col(id_col).alias("a"), group_col, "__band", "__bucket")
-    right = bands.select(F.col(id_col).alias("b"), group_col, "__band", "__bucket")
-    candidates = (left.join(right, [group_col, "__band", "__bucket"])
-                  .where(F.col("a") < F.col("b")).select("a", "b").distinct())
-    sets = signed.select(id_col, "__sh")
-    scored = (candidates
-              .join(sets.select(F.col(id_col).alias("a"), F.col("__sh").alias("__sa")), "a")
-              .join(sets.select(F.col(id_col).alias("b"), F.col("__sh").alias("__sb")), "b")
-              .withColumn("similarity", jaccard(F.col("__sa"), F.col("__sb"))))
-    return scored.where(F.col("similarity") >= min_similarity).select("a", "b", "similarity")
+    words = (docs.where(F.col(id_col).isNotNull() & F.col(group_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), word_tokens(text).alias("words")))
+    shingled = words.select("id", "group", word_shingles(F.col("words")).alias("set"))
+    keyed = shingled.withColumn("key", F.md5(F.array_join(F.col("set").cast("array<string>"), " "))).checkpoint()
+    sets = keyed.groupBy("group", "key").agg(F.min("id").alias("same"), F.first("set").alias("set")).checkpoint()
+    members = keyed.select("id", "group", "key").join(sets.select("group", "key", "same"), ["group", "key"])
+    scored = (_candidates(sets, min_similarity)
+              .join(sets.select(F.col("same").alias("a"), F.col("set").alias("set_a")), "a")
+              .join(sets.select(F.col("same").alias("b"), F.col("set").alias("set_b")), "b")
+              .select("a", "b", jaccard(F.col("set_a"), F.col("set_b")).alias("similarity")))
+    return members.select("id", "same"), scored.where(F.col("similarity") >= min_similarity - ROUNDING)
+
+
+def _candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of sets that may be similar enough.
+
+    The shingles of a set are ordered from the rarest in its group to the most
+    common. Sets of n shingles that are similar share at least
+    ``min_similarity * n`` of them, so their first common one stands among the
+    first ``n - ceil(min_similarity * n) + 1`` of both. Shingles of one set
+    alone come first in that order and are dropped, after counting them.
+    """
+    shingles = sets.select("same", "group", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    shared = shingles.groupBy("group", "shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ordered = (shingles.join(shared, ["group", "shingle"]).groupBy("same", "group", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("order")))
+    alone = F.col("n") - F.size("order")
+    first = F.col("n") - F.ceil(F.col("n") * min_similarity - ROUNDING) + 1
+    rare = (ordered.withColumn("alone", alone)
+            .withColumn("order", F.slice("order", F.lit(1), F.greatest(first - alone, F.lit(0)).cast("int")))
+            .select("same", "group", "n", "alone", F.posexplode("order").alias("at", "rare"))
+            .select("same", "group", F.col("rare.shingle").alias("shingle"), "n",
+                    (F.col("n") - F.col("alone") - F.col("at")).alias("left")))
+    a, b = (rare.select("group", "shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("same", "n", "left")])
+            for side in "ab")
+    needed = (F.col("n_a") + F.col("n_b")) * (min_similarity / (1 + min_similarity)) - ROUNDING
+    return (a.join(b, ["group", "shingle"])
+            .where((F.col("same_a") < F.col("same_b")) & (F.least("left_a", "left_b") >= needed))
+            .select(F.col("same_a").alias("a"), F.col("same_b").alias("b")).distinct())
+
+
+def similar_pairs(docs: DataFrame, id_col: str, group_col: str, text: Column,
+                  min_similarity: float) -> DataFrame:
+    """All pairs (a < b) of documents in the same group whose shingle sets
+    have a Jaccard index of at least ``min_similarity``, equal sets included."""
+    members, links = similar_texts(docs, id_col, group_col, text, min_similarity)
+    equal = members.where("id <> same").select("same").distinct().select(
+        F.col("same").alias("a"), F.col("same").alias("b"), F.lit(1.0).alias("similarity"))
+    one, two = (members.select(F.col("same").alias(side), F.col("id").alias(f"id_{side}")) for side in "ab")
+    return (links.unionByName(equal).join(one, "a").join(two, "b")
+            .where((F.col("a") < F.col("b")) | (F.col("id_a") < F.col("id_b")))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), "similarity"))

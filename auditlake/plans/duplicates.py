@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from auditlake.operators.components import connected_components
-from auditlake.operators.similarity import finding_text, similar_pairs
+from auditlake.operators.similarity import finding_text, similar_pairs, similar_texts
 
 LINK_SIMILARITY = 0.8
 
@@ -19,9 +19,11 @@ def near_duplicate_findings(latest: DataFrame, min_similarity: float = LINK_SIMI
 
 def duplicate_finding_clusters(latest: DataFrame, min_similarity: float = LINK_SIMILARITY) -> DataFrame:
     """Findings in clusters of two or more near duplicates, linked directly
-    or through chains; a cluster is named by its smallest finding id."""
-    links = similar_pairs(latest, "finding_id", "audit_id", finding_text(), min_similarity)
-    comps = connected_components(links.select("a", "b"))
+    or through chains; a cluster is named by its smallest finding id.
+    Findings with the same words are linked to one of them, not to each other."""
+    members, links = similar_texts(latest, "finding_id", "audit_id", finding_text(), min_similarity)
+    copies = members.where("id <> same").select(F.col("same").alias("a"), F.col("id").alias("b"))
+    comps = connected_components(links.select("a", "b").unionByName(copies))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
     return (comps.join(sizes, "component")
             .select(F.col("vertex").alias("finding_id"), F.col("component").alias("cluster_id"),

@@ -4,14 +4,15 @@ component and sampling operators against brute force."""
 import datetime as dt
 import itertools
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from auditlake import streaming
 from auditlake.operators.components import connected_components
 from auditlake.operators.sampling import stratified_sample
-from auditlake.operators.similarity import similar_pairs, text_shingles
-from auditlake.plans import changes
+from auditlake.operators.similarity import similar_pairs
+from auditlake.plans import changes, duplicates
 from auditlake.schemas import CHANGE_FEED_SCHEMA
 
 T0 = dt.datetime(2026, 7, 1, 0, 0)
@@ -143,11 +144,16 @@ def made_up_texts(n, seed=3):
     return out
 
 
+def text_shingles(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+
+
 def brute_force(rows, threshold):
     pairs = {}
     by = {}
     for fid, aid, t in rows:
-        by.setdefault(aid, []).append((fid, set(text_shingles(t))))
+        by.setdefault(aid, []).append((fid, text_shingles(t)))
     for docs in by.values():
         for (a, sa), (b, sb) in itertools.combinations(sorted(docs), 2):
             j = len(sa & sb) / len(sa | sb)
@@ -157,13 +163,28 @@ def brute_force(rows, threshold):
 
 
 def test_similar_pairs_match_brute_force(spark):
-    rows = made_up_texts(60)
-    df = spark.createDataFrame(rows, "finding_id string, audit_id string, text string")
-    got = {(r.a, r.b): r.similarity for r in
-           similar_pairs(df, "finding_id", "audit_id", F.col("text"), 0.8).collect()}
-    want = brute_force(rows, 0.8)
-    assert set(want) <= set(got) and all(abs(got[k] - want[k]) < 1e-9 for k in want)
-    assert all(v >= 0.8 for v in got.values())
+    rows = made_up_texts(200) + [("E1", "A1", ""), ("E2", "A1", " - "), ("E3", "A2", "log"), ("E4", "A2", "LOG.")]
+    odd = [(None, "A1", "log"), ("N1", None, "log"), ("N2", None, "log")]
+    df = spark.createDataFrame(rows + odd, "finding_id string, audit_id string, text string")
+    for least in (0.5, 0.8, 1.0):
+        found = similar_pairs(df, "finding_id", "audit_id", F.col("text"), least).collect()
+        got = {(r.a, r.b): r.similarity for r in found}
+        want = brute_force(rows, least)
+        assert len(found) == len(got) and set(got) == set(want)
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_clusters_of_a_long_chain_and_of_many_equal_texts(spark):
+    # Made-up texts: each one of the chain drops a word of the one before and adds another.
+    chain = [(f"C{i:05d}", "A1", " ".join(f"w{j}" for j in range(i, i + 30)), None) for i in range(1000)]
+    equal = [(f"E{i:05d}", "A2", "Access  review", "was not done.") for i in range(10_000)]
+    alone = [("S1", "A3", "Access review", "was not done."), ("S2", "A3", None, None)]
+    df = spark.createDataFrame(chain + equal + alone,
+                               "finding_id string, audit_id string, finding_title string, finding_description string")
+    got = duplicates.duplicate_finding_clusters(df)
+    sizes = {r.cluster_id: (r["count"], r.size) for r in
+             got.groupBy("cluster_id").agg(F.count("*").alias("count"), F.max("cluster_size").alias("size")).collect()}
+    assert sizes == {"C00000": (1000, 1000), "E00000": (10_000, 10_000)}
 
 
 def test_connected_components_follow_chains(spark):
