@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     HashingTF, IDF, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler,
 )
@@ -109,6 +110,17 @@ def quarter_index_of(d: F.Column) -> F.Column:
     return F.year(d) * 4 + F.quarter(d) - 1
 
 
+def _beats_guessing(scored: DataFrame, most_common: float) -> tuple[float, float, bool]:
+    """Share of right predictions, share of the label ``most_common``, and
+    whether the first exceeds the second by more than two standard errors of
+    their difference on these rows."""
+    right = (F.col("__pred") == F.col("__label")).cast("double")
+    guess = (F.col("__label") == most_common).cast("double")
+    r = scored.agg(F.avg(right), F.avg(guess), F.stddev(right - guess), F.count(F.lit(1))).first()
+    accuracy, share, spread, rows = r[0] or 0.0, r[1] or 0.0, r[2] or 0.0, r[3]
+    return accuracy, share, rows > 1 and accuracy - share > 2 * spread / rows ** 0.5
+
+
 def _text_features(df: DataFrame) -> DataFrame:
     return df.withColumn("__words", word_tokens(finding_text()))
 
@@ -118,8 +130,11 @@ def finding_severity_classifier(latest: DataFrame, seed: int = SEED,
     """Suggest a severity for findings recorded as Unknown, learned from the
     words of titles and descriptions of findings with a known severity.
 
-    Returns the suggestions (finding_id, suggested_severity, confidence)
-    and the accuracy on a held-out fifth of the labelled findings; the
+    Returns one row per such finding (finding_id, suggested_severity,
+    confidence, held_out_accuracy, most_common_share) and the accuracy on a
+    held-out fifth of the labelled findings. Where that is not clearly above
+    the share of the most common severity, words say nothing about severity:
+    suggestion and confidence are then NULL, and the two shares show why. The
     model used for suggestions is refitted on all labelled findings.
     """
     data = _text_features(latest.select("finding_id", "finding_title", "finding_description",
@@ -136,17 +151,21 @@ def finding_severity_classifier(latest: DataFrame, seed: int = SEED,
                        probabilityCol="__prob", rawPredictionCol="__raw", modelType="multinomial"),
         ])
 
-    train, test = labelled.randomSplit([1 - holdout, holdout], seed=seed)
-    scored = fitted(pipeline(), train).transform(test)
-    accuracy = scored.agg(F.avg((F.col("__pred") == F.col("__label")).cast("double"))).first()[0] or 0.0
-    model = fitted(pipeline(), labelled)
     unknown = data.where(F.col("finding_severity") == "Unknown")
-    out = model.transform(unknown)
     names = F.array(*[F.lit(s) for s in SEVERITIES])
-    return (out.select("finding_id",
-                       F.element_at(names, F.col("__pred").cast("int") + 1).alias("suggested_severity"),
-                       F.array_max(vector_to_array("__prob")).alias("confidence")),
-            float(accuracy))
+    train, test = labelled.randomSplit([1 - holdout, holdout], seed=seed)
+    counts = train.groupBy("__label").count().orderBy(F.desc("count"), "__label").first()
+    accuracy, share, useful = 0.0, 0.0, False
+    if counts is not None:
+        accuracy, share, useful = _beats_guessing(fitted(pipeline(), train).transform(test), counts["__label"])
+    if useful:
+        out = fitted(pipeline(), labelled).transform(unknown).select(
+            "finding_id", F.element_at(names, F.col("__pred").cast("int") + 1).alias("suggested_severity"),
+            F.array_max(vector_to_array("__prob")).alias("confidence"))
+    else:
+        out = unknown.select("finding_id", F.lit(None).cast("string").alias("suggested_severity"),
+                             F.lit(None).cast("double").alias("confidence"))
+    return (out.withColumns({"held_out_accuracy": F.lit(accuracy), "most_common_share": F.lit(share)}), accuracy)
 
 
 def overdue_likelihood_model(latest: DataFrame, audits: DataFrame, entities: DataFrame,
@@ -154,11 +173,13 @@ def overdue_likelihood_model(latest: DataFrame, audits: DataFrame, entities: Dat
                              holdout: float = 0.2) -> tuple[DataFrame, float]:
     """Score each open finding by its likelihood of missing its due date.
 
-    A logistic regression is learned from closed findings with both dates
+    A finding whose due date has passed has missed it: 1.0. For the others a
+    logistic regression is learned from closed findings with both dates
     (late = closed after due) on severity, RAG, the audit's type, the
     entity's business unit and region, and the planned days to the due date.
-    Returns the scores (finding_id, overdue_probability) and the held-out
-    accuracy of the model.
+    Returns the scores (finding_id, overdue_probability, already_overdue) and
+    how well the model ranks held-out closed findings: the area under its ROC
+    curve, 0.5 for a ranking by chance.
     """
     d = reporting_date(as_of)
     audit_side = (audits.groupBy("audit_id").agg(F.max("audit_type").alias("audit_type"),
@@ -187,11 +208,11 @@ def overdue_likelihood_model(latest: DataFrame, audits: DataFrame, entities: Dat
                          & F.col("due_date").isNotNull())
               .withColumn("__label", (F.col("closed_date") > F.col("due_date")).cast("double")))
     train, test = closed.randomSplit([1 - holdout, holdout], seed=seed)
-    scored = fitted(pipeline(), train).transform(test)
-    accuracy = scored.agg(F.avg((F.col("__pred") == F.col("__label")).cast("double"))).first()[0] or 0.0
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="__raw", labelCol="__label")
+    auc = ranking.evaluate(fitted(pipeline(), train).transform(test))
     model = fitted(pipeline(), closed)
-    open_ = base.where(F.col("finding_status") != "Closed").withColumn("__label", F.lit(0.0))
-    out = model.transform(open_).select(
-        "finding_id", vector_to_array("__prob")[1].alias("overdue_probability"),
-        (F.col("due_date") < d).alias("already_overdue"))
-    return out, float(accuracy)
+    passed = F.coalesce(F.col("due_date") < d, F.lit(False))
+    out = model.transform(base.where(F.col("finding_status") != "Closed")).select(
+        "finding_id", F.when(passed, F.lit(1.0)).otherwise(vector_to_array("__prob")[1]).alias("overdue_probability"),
+        passed.alias("already_overdue"))
+    return out, auc
