@@ -1,15 +1,16 @@
 """Scans, sinks and lineage for extract files and lake tables."""
 
 from auditlake.sources.files import (
-    csv_scan, csv_sink, parquet_scan, parquet_sink, materialize_table, table_scan,
+    csv_sink, parquet_scan, parquet_sink, materialize_table, table_scan,
     append_rows, path_exists,
 )
+from auditlake.sources.csv_extracts import csv_scan, numbered_csv
 from auditlake.sources.concurrent import run_concurrently
 from auditlake.sources.lineage import stamp_lineage, source_row_number
 from auditlake.sources.lake import Lake, checkpoint_root, raw_table, scratch_root
 
 __all__ = [
-    "csv_scan", "csv_sink", "parquet_scan", "parquet_sink", "materialize_table",
+    "csv_scan", "numbered_csv", "csv_sink", "parquet_scan", "parquet_sink", "materialize_table",
     "table_scan", "append_rows", "path_exists", "stamp_lineage",
     "source_row_number", "run_concurrently", "Lake", "checkpoint_root", "raw_table", "scratch_root",
 ]

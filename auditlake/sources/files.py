@@ -1,4 +1,4 @@
-"""CSV and Parquet scans and sinks.
+"""CSV sink, Parquet scan and sink, and named tables.
 
 CSV options keep values byte for byte: quotes are doubled inside quoted
 fields, padding is not trimmed, and an empty field reads back as NULL.
@@ -7,7 +7,6 @@ fields, padding is not trimmed, and an empty field reads back as NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 # Reader and writer options for extract files: header row, comma separated,
 # double-quote quoting with doubled quotes, no whitespace trimming, empty
@@ -25,23 +24,6 @@ CSV_OPTIONS: dict[str, str] = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer_types: bool = False, multiline: bool = True) -> DataFrame:
-    """Read a CSV extract (a file or a folder of part files).
-
-    Without ``schema`` every column is read as text, named from the header;
-    ``infer_types`` samples the file to type columns instead. ``multiline``
-    allows newlines inside quoted values; such files are read whole per
-    file, so large extracts should arrive as many files.
-    """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", str(infer_types).lower())
-    return reader.csv(path)
-
-
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV extract folder with a header, replacing it."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-# Upper bound on file splits for which the per-split offset table is
-# broadcast; each entry is one path and three longs.
-MAX_BROADCAST_SPLITS = 100_000
-
 
 def stamp_lineage(df: DataFrame, source: str, batch_id: str, load_ts: str) -> DataFrame:
     """Append the source name, load time and batch id of one landing batch.
@@ -43,9 +39,7 @@ def source_row_number(df: DataFrame, name: str = "_source_row_num") -> tuple[Dat
         F.count(F.lit(1)).alias("__rows"), F.min("__mid").alias("__first"))
     before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
-    bound = df.rdd.getNumPartitions() + len(df.inputFiles())
-    lookup = F.broadcast(offsets) if bound <= MAX_BROADCAST_SPLITS else offsets
-    numbered = (base.join(lookup.select("__file", "__block", "__first", "__offset"), ["__file", "__block"])
+    numbered = (base.join(offsets.select("__file", "__block", "__first", "__offset"), ["__file", "__block"])
                 .withColumn(name, F.col("__offset") + F.col("__mid") - F.col("__first") + 1)
                 .drop("__file", "__block", "__mid", "__first", "__offset"))
     return numbered, splits.select(F.col("__file").alias("file"), F.col("__block").alias("block"),

@@ -2,17 +2,18 @@
 the ingest log. The extract rows are made up for the tests."""
 
 import os
+import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from auditlake.plans import bronze
 from auditlake.schemas import RAW_COLUMNS, SOURCES
-from auditlake.sources import Lake, csv_scan, csv_sink, source_row_number
+from auditlake.sources import Lake, csv_scan, csv_sink, numbered_csv, source_row_number
 
 ODD_VALUES = [
     ("F1", "a, b", 'say "hi"', "line one\nline two", "  padded  ", "no break ", ""),
     ("F2", None, "", "\tTab", "x", "y", None),
+    ("F3", "a\r\nb", "\n\n", '"', '""\n"', "end\r", "é,\n"),
 ]
 
 
@@ -45,31 +46,56 @@ def test_header_only_file_has_no_rows(spark, workdir):
     assert df.columns == ["a", "b"] and df.count() == 0
 
 
-def test_row_numbers_follow_file_order_across_splits(spark, workdir):
+@pytest.fixture()
+def small_splits(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "4096")
+    yield
+    spark.conf.set(name, old)
+
+
+def test_one_file_with_line_breaks_is_read_in_many_splits(spark, workdir, small_splits):
     path = f"{workdir}/big.csv"
-    write_csv(path, ["n", "pad"], [(str(i), "x" * 50) for i in range(1, 20001)])
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    try:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-        scan = csv_scan(spark, path, multiline=False)
-        assert scan.rdd.getNumPartitions() > 4
-        numbered, splits = source_row_number(scan)
-        rows = numbered.select(F.col("n").cast("long").alias("n"), "_source_row_num").collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert all(r.n == r._source_row_num for r in rows)
-    assert sorted(r._source_row_num for r in rows) == list(range(1, 20001))
-
-
-def test_row_numbers_across_part_files(spark, workdir):
+    rng = random.Random(2)
+    pieces = ["a", "\n", '"', ",", "\r\n", " ", "word", '","', "\n\n"]
+    rows = [(str(i), "".join(rng.choices(pieces, k=rng.choice([0, 1, 8, 30]))) or None) for i in range(1, 4001)]
+    rows[1000] = ("1001", "long\n" * 5000)
+    write_csv(path, ["n", "text"], rows)
+    assert spark.read.option("lineSep", "\n").text(path).rdd.getNumPartitions() > 8
+    got = sorted((r._source_row_num, r.n, r.text) for r in numbered_csv(spark, path).collect())
+    assert got == [(i, *r) for i, r in enumerate(rows, 1)]
+
+
+def test_row_numbers_across_part_files(spark, workdir, small_splits):
     folder = f"{workdir}/parts"
     os.makedirs(folder)
     for p in range(3):
-        write_csv(f"{folder}/part-{p:05d}.csv", ["n"], [(str(p * 100 + i),) for i in range(1, 101)])
-    numbered, _ = source_row_number(csv_scan(spark, folder))
-    got = sorted((r._source_row_num, int(r.n)) for r in numbered.collect())
-    assert [n for _, n in got] == [p * 100 + i for p in range(3) for i in range(1, 101)]
-    assert [k for k, _ in got] == list(range(1, 301))
+        write_csv(f"{folder}/part-{p:05d}.csv", ["n", "t"], [(str(p * 1000 + i), "x\ny") for i in range(1, 1001)])
+    write_csv(f"{folder}/part-00001b.csv", ["n", "t"], [])
+    got = sorted((r._source_row_num, int(r.n)) for r in numbered_csv(spark, folder).collect())
+    assert got == [(i, i) for i in range(1, 3001)]
+
+
+def test_row_numbers_of_a_parquet_delivery(spark, workdir, small_splits):
+    spark.range(1, 20001, numPartitions=3).toDF("n").write.parquet(f"{workdir}/rows")
+    numbered, splits = source_row_number(spark.read.parquet(f"{workdir}/rows"))
+    assert numbered.where("n <> _source_row_num").count() == 0
+    assert sum(r.rows for r in splits.collect()) == numbered.count() == 20_000
+
+
+def test_windows_line_ends_blank_lines_and_a_missing_last_break(spark, workdir):
+    with open(f"{workdir}/odd.csv", "w", encoding="utf-8", newline="") as f:
+        f.write('\r\na,b\r\n1,"x\r\n\r\ny"\r\n\r\n  \r\n2,z\r\n3,')
+    got = sorted(tuple(r) for r in numbered_csv(spark, f"{workdir}/odd.csv").collect())
+    assert got == [("1", "x\r\n\r\ny", 1), ("2", "z", 2), ("3", None, 3)]
+
+
+def test_a_file_that_ends_inside_quotes_is_an_error(spark, workdir):
+    with open(f"{workdir}/bad.csv", "w", encoding="utf-8") as f:
+        f.write('a,b\n1,"x\n2,y\n')
+    with pytest.raises(Exception, match="ends inside a quoted value"):
+        csv_scan(spark, f"{workdir}/bad.csv").collect()
 
 
 def write_extracts(root, rows_per_table=3, with_newline=False):
