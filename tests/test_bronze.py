@@ -162,3 +162,24 @@ def test_tables_are_read_by_name_and_lakes_keep_apart(spark, workdir):
         for rows in (1, n):
             materialize_table(spark.range(rows).toDF("n"), lake.table("gold", "numbers"), lake.gold("numbers"))
     assert [table_scan(spark, f"{p}gold_numbers").count() for p in ("north_", "south_")] == [3, 5]
+
+
+def test_typed_landing_takes_the_first_type_that_fits_every_value(spark, workdir):
+    values = {
+        "whole": ("bigint", ["0", "-12", "9223372036854775807"]), "huge": ("double", ["1", "9223372036854775808"]),
+        "decimal": ("double", ["1.50", None, "-3"]), "day": ("date", ["2026-02-28", None, "2024-02-29"]),
+        "time": ("timestamp", ["2026-03-29", "2026-03-29 01:30:00"]), "late": ("string", ["2026-01-01 24:00:00"]),
+        "no_day": ("string", ["2026-02-30"]), "padded": ("string", ["1", " 2"]), "code": ("string", ["007"]),
+        "plus": ("string", ["+1"]), "exponent": ("string", ["1e3"]), "comma": ("string", ["7,25"]),
+        "broken": ("string", ["7\n"]), "empty": ("string", []),
+    }
+    os.makedirs(f"{workdir}/raw")
+    rows = [[(v + [None] * 3)[i] for _, v in values.values()] + ["x"] for i in range(3)]
+    write_csv(f"{workdir}/raw/auditors.csv", [*values, "id"], rows)
+    lake = Lake(f"{workdir}/lake")
+    log = bronze.bronze_ingest(spark, f"{workdir}/raw", lake, "B-1", "T1", sources=["auditors"], typed=True)
+    assert log.first().rows_received == 3
+    got = {r.column_name: (r.column_type, r.filled_rows)
+           for r in bronze.landed_column_types(spark, lake, ["auditors"]).collect()}
+    want = {c: (kind, sum(x is not None for x in v)) for c, (kind, v) in values.items()}
+    assert got == want | {"id": ("string", 3)}
