@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from auditlake.functions import band_condition, reporting_date, score_change, trend_direction
 from auditlake.functions.text import upper_code
@@ -54,6 +54,58 @@ def owner_finding_followup(latest: DataFrame, as_of: dt.date | str | None = None
             .withColumn("max_days_overdue", F.datediff(d, F.col("oldest_missed_due_date")).cast("long")))
 
 
+def finding_backlog_trend(latest: DataFrame, audits: DataFrame, entities: DataFrame,
+                          as_of: dt.date | str | None = None) -> DataFrame:
+    """Per business unit and month up to that of the reporting date: findings
+    opened and closed, and those still open at the month's end.
+
+    ``audits`` and ``entities`` have one row per id. Findings without a known
+    unit count under NULL, and months without events are listed. Findings are
+    counted per audit and month before any join, so a busy audit is one row.
+    """
+    events = latest.select("audit_id", F.explode(F.array(
+        F.struct(F.trunc("opened_date", "month").alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.trunc("closed_date", "month").alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))))
+        .alias("event")).select("audit_id", "event.*").where(F.col("month").isNotNull())
+    per_audit = events.groupBy("audit_id", "month").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    units = (audits.select("audit_id", "entity_id").join(entities.select("entity_id", "business_unit"), "entity_id")
+             .select("audit_id", F.upper("business_unit").alias("business_unit")))
+    counted = (per_audit.join(units, "audit_id", "left").groupBy("business_unit", "month")
+               .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")))
+    first = latest.agg(F.trunc(F.min("opened_date"), "month")).first()[0]
+    last = F.trunc(reporting_date(as_of), "month")
+    if first is None:
+        months = F.array().cast("array<date>")
+    else:
+        months = F.when(F.lit(first) <= last, F.sequence(F.lit(first), last, F.expr("INTERVAL 1 MONTH")))
+    empty = counted.select("business_unit").distinct().select(
+        "business_unit", F.explode(months).alias("month"), F.lit(0).alias("opened"), F.lit(0).alias("closed"))
+    so_far = Window.partitionBy("business_unit").orderBy("month")
+    return (counted.unionByName(empty).where(F.col("month") <= last).groupBy("business_unit", "month")
+            .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+            .withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far)))
+
+
+def audit_coverage(entities: DataFrame, audits: DataFrame, evolution: DataFrame,
+                   as_of: dt.date | str | None = None) -> DataFrame:
+    """Per entity, audited or not: completed audits, when the last one ended
+    and how long ago, when the next planned one starts, and how risky the
+    entity is now. ``audits`` has one row per id; ``evolution`` is the gold
+    table of entity risk evolution."""
+    d = reporting_date(as_of)
+    completed, planned = (F.upper("audit_status") == s for s in ("COMPLETED", "PLANNED"))
+    end, start = F.col("actual_end_date"), F.col("planned_start_date")
+    done = audits.groupBy("entity_id").agg(
+        F.count_if(completed).alias("completed_audits"), F.max(F.when(completed & (end <= d), end)).alias("last_audit_end"),
+        F.min(F.when(planned & (start > d), start)).alias("next_planned_start"))
+    risk = evolution.groupBy("entity_id").agg(F.max("risk_score_avg_current").alias("risk_score_avg_current"),
+                                              F.max("high_risk_count").alias("high_risk_count"))
+    return (entities.select("entity_id").distinct().join(done, "entity_id", "left").join(risk, "entity_id", "left")
+            .select("entity_id", F.coalesce("completed_audits", F.lit(0)).cast("long").alias("completed_audits"),
+                    "last_audit_end", F.datediff(d, "last_audit_end").cast("long").alias("days_since_audit"),
+                    "next_planned_start", "risk_score_avg_current", "high_risk_count"))
+
+
 def audit_cycle_times(audits: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Per audit type and year of completion: completed audits, average and
     longest days from actual start to actual end, and audits that started

@@ -14,6 +14,7 @@ from auditlake.functions import (
     days_open, is_overdue, normalise_rag, normalise_severity, normalise_status,
     reporting_date, trim_text, try_date, try_score, upper_code,
 )
+from auditlake.operators import latest_per_key
 from auditlake.schemas import KEYS, RAW_COLUMNS
 
 CARRIED_LINEAGE = ["_batch_id", "_load_timestamp"]
@@ -147,6 +148,17 @@ def silver_conform(bronze: DataFrame, table: str) -> DataFrame:
     return bronze.where(F.col(key).isNotNull()).select(*cols, *CARRIED_LINEAGE)
 
 
+def silver_latest(bronze: DataFrame, table: str) -> DataFrame:
+    """One silver row per key of a table with ``updated_date``: the most
+    recently updated one (no date counts as oldest), of equals the one landed
+    last."""
+    key = KEYS[table]
+    others = [c for c in RAW_COLUMNS[table] if c != key]
+    rows = bronze.where(F.col(key).isNotNull()).select(
+        *[_conform_column(table, c) for c in RAW_COLUMNS[table]], F.col("_source_row_num").alias("__landed"))
+    return latest_per_key(rows, key, [F.col("updated_date"), F.col("__landed")], others)
+
+
 def silver_auditable_entities(bronze: DataFrame) -> DataFrame:
     """Silver auditable entities (inactive ones stay)."""
     return silver_conform(bronze, "auditable_entities")

@@ -3,7 +3,8 @@ re-extracted audits, lower-case statuses, reversed and future dates."""
 
 import datetime as dt
 
-from auditlake.plans import analytics
+from auditlake.plans import analytics, silver
+from auditlake.schemas import RAW_COLUMNS
 
 D = dt.date
 
@@ -39,3 +40,38 @@ def test_owner_finding_followup(spark):
        "is_overdue boolean")
     got = {r.owner: tuple(r)[1:] for r in analytics.owner_finding_followup(latest, "2026-12-31").collect()}
     assert got == {"Ana": (3, 2, 1, 2, 1, D(2026, 6, 1), 213), "Bo": (1, 0, 0, 0, 0, None, None)}
+
+
+def test_backlog_per_unit_and_month(spark):
+    latest = spark.createDataFrame([
+        ("A1", D(2026, 9, 30), D(2026, 11, 1)), ("A1", D(2026, 9, 1), D(2026, 9, 1)), ("A2", D(2026, 12, 31), None),
+        ("A2", D(2026, 11, 2), D(2027, 1, 1)), ("A3", D(2026, 10, 5), None), (None, D(2027, 1, 1), None),
+    ], "audit_id string, opened_date date, closed_date date")
+    audits = spark.createDataFrame([("A1", "E1"), ("A2", "E2"), ("A3", "E9")], "audit_id string, entity_id string")
+    entities = spark.createDataFrame([("E1", "Risk"), ("E2", "RISK")], "entity_id string, business_unit string")
+    got = {(r.business_unit, r.month.month): (r.opened, r.closed, r.open_at_end)
+           for r in analytics.finding_backlog_trend(latest, audits, entities, "2026-12-31").collect()}
+    assert got == {("RISK", 9): (2, 1, 1), ("RISK", 10): (0, 0, 1), ("RISK", 11): (1, 1, 1), ("RISK", 12): (1, 0, 2),
+                   (None, 9): (0, 0, 0), (None, 10): (1, 0, 1), (None, 11): (0, 0, 1), (None, 12): (0, 0, 1)}
+    assert analytics.finding_backlog_trend(latest.limit(0), audits, entities, "2026-12-31").count() == 0
+
+
+def test_coverage_counts_the_latest_row_of_each_audit(spark):
+    def audit(n, aid, eid, status, planned, end, updated):
+        known = {"audit_id": aid, "entity_id": eid, "audit_status": status, "planned_start_date": planned,
+                 "actual_end_date": end, "updated_date": updated}
+        return tuple(known.get(c) for c in RAW_COLUMNS["audits"]) + (n,)
+    bronze = spark.createDataFrame([
+        audit(1, "A1", "E1", "Planned", "2027-02-01", None, "2026-01-01"),
+        audit(2, "A1", "E1", "completed", "2026-02-01", "2026-12-21", "2026-01-01"),
+        audit(3, "A1", "E1", "Cancelled", "2026-02-01", None, None),
+        audit(4, "A2", "E1", "Completed", "2026-02-01", "2027-01-01", "2026-01-01"),
+        audit(5, "A3", "E2", "PLANNED ", "2027-03-01", None, "2026-01-01"),
+        audit(6, "A4", "E2", "Planned", "2026-12-31", None, "2026-01-01"),
+    ], ", ".join(f"{c} string" for c in RAW_COLUMNS["audits"]) + ", _source_row_num long")
+    entities = spark.createDataFrame([("E1",), ("E1",), ("E2",), ("E3",)], "entity_id string")
+    gold = spark.createDataFrame([("E1", 7.5, 2)], "entity_id string, risk_score_avg_current double, high_risk_count long")
+    got = {r.entity_id: tuple(r)[1:] for r in analytics.audit_coverage(
+        entities, silver.silver_latest(bronze, "audits"), gold, "2026-12-31").collect()}
+    assert got == {"E1": (2, D(2026, 12, 21), 10, None, 7.5, 2), "E2": (0, None, None, D(2027, 3, 1), None, None),
+                   "E3": (0, None, None, None, None, None)}
