@@ -1,11 +1,11 @@
 """Pack tokenised documents into training sequences of several lengths.
 
 Documents are routed to tiers by length: whole windows of the longest tier
-first, then the rest of each document by the power of two that holds it. Long
-windows are filled from the longest rests down, gaps from shorter tiers, and
-only the last gap of a window cuts a document. What remains at the end of a
-chunk fills sequences of shorter tiers exactly. Documents are packed where
-they are read, a bounded chunk at a time, so nothing is shuffled.
+first, then the rest of each document by the power of two that holds it. Each
+tier is packed in sequences of its own length, the longest tier first. The
+longest rest opens a sequence, shorter tiers fill its gap, and only the last
+gap of a sequence cuts a document. Documents are packed where they are read, a
+bounded chunk at a time, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -73,8 +73,9 @@ def planned(lengths: list[int], longest: int = LONGEST) -> Iterator[tuple[list[t
     """Sequences for documents of the given lengths (1 or more): pieces as
     (document, start, length) and the sequence's length.
 
-    Every token lies in one piece. All sequences are full: those of the
-    longest tier, then at most one of each shorter power of two.
+    Every token lies in one piece, and all sequences are full. A sequence is
+    as long as the tier of the longest rest left, or shorter where fewer
+    tokens are left than that.
     """
     rests: list[tuple[int, int, int]] = []
     for i, n in enumerate(lengths):
@@ -84,8 +85,8 @@ def planned(lengths: list[int], longest: int = LONGEST) -> Iterator[tuple[list[t
             rests.append((n % longest, i, n - n % longest))
     rests.sort()
     room = sum(r[0] for r in rests)
-    tier = longest
     while rests:
+        tier = min(longest, 1 << (rests[-1][0] - 1).bit_length())
         while tier > room:
             tier //= 2
         pieces, gap = [], tier

@@ -132,6 +132,17 @@ def test_plan_fills_every_sequence():
     assert list(planned([])) == []
 
 
+def test_each_tier_has_sequences_of_its_own_length():
+    rng = random.Random(8)
+    lengths = [rng.randint(low + 1, 2 * low) for low in (128, 256, 512, 1024) for _ in range(600)]
+    plan = list(planned(lengths))
+    for tier in (256, 512, 1024, 2048):
+        own = [pieces for pieces, length in plan if length == tier]
+        assert len(own) >= 64
+        # A document of the tier opens each, and none of a longer tier is in it.
+        assert all(pieces[0][2] > tier // 2 and all(lengths[i] <= tier for i, _, _ in pieces) for pieces in own)
+
+
 def test_packed_pieces_give_back_every_document(spark, vocabulary):
     rows = [(1, "some text"), (2, None), (3, ""), (4, "word " * 30_000), (5, "same"), (5, "same"), (None, "no id")]
     got = packed(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, chunk_tokens=20_000).toPandas()
