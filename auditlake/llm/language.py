@@ -2,7 +2,7 @@
 
 A known word counts with its log frequency in every language. A word that no
 language knows is judged by its longest n-grams that any language knows. The
-model is counted in Spark over a bounded sample of labelled documents and is
+model is counted in Spark over a bounded sample of each language and is
 small enough to ship to every task; every document is then scored whole in
 one pass of Arrow batches, without a shuffle.
 """
@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F,
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
-# Documents the model is counted on at most, and words that it keeps per
-# language, most frequent first.
+# Documents of each language that the model is counted on at most, and words
+# that it keeps per language, most frequent first.
 SAMPLE_DOCUMENTS = 5_000
 WORDS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 4
@@ -113,16 +113,17 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                        sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Count a model on rows with a known language.
 
-    About ``sample_documents`` rows are taken by a hash of their text, all of
-    them when there are fewer. Their words are counted with an aggregate that
+    About ``sample_documents`` rows of each language are taken by a hash of
+    their text, all of them when there are fewer, so that rare languages are
+    learned too. Their words are counted with an aggregate that
     combines map-side; each language's most frequent ones come to the driver,
     at most ``WORDS_PER_LANGUAGE``, and give the n-grams. Rows with a NULL
     text or language teach nothing.
     """
     known = (labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
              .where("text IS NOT NULL AND lang IS NOT NULL"))
-    share = min(1.0, sample_documents / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = known.groupBy("lang").agg((sample_documents / F.count(F.lit(1))).alias("share"))
+    sample = known.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

@@ -33,6 +33,13 @@ def test_no_labelled_text_gives_undetermined(spark):
     assert (got.lang_pred, got.score) == ("und", 0.0)
 
 
+def test_rare_language_is_learned(spark):
+    rng = random.Random(9)
+    rows = [(made_up_text(rng, "abcdef", 10), "common") for _ in range(3000)] + [(made_up_text(rng, "uvwxyz", 10), "rare") for _ in range(3)]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_documents=20)
+    assert model.languages == ["common", "rare"]
+
+
 def brute_force_classes(rows):
     """Class and links of every row by comparing all pairs."""
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").split()) else set() for _, t in rows]
