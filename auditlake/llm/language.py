@@ -31,17 +31,20 @@ LONGEST_GRAM = 4
 # Scores of unseen words remembered by a task before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
-RESULT = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+RESULT = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                       T.StructField("familiar", T.DoubleType())])
 
 
 @dataclass
 class LanguageModel:
     """Log frequencies per language: ``words`` by word, ``grams`` by n and
-    n-gram; each value is a list in the order of ``languages``."""
+    n-gram; each value is a list in the order of ``languages``. ``seen`` holds
+    the words and longest n-grams (within spaces) of each language."""
 
     languages: list[str]
     words: dict[str, list[float]]
     grams: dict[int, dict[str, list[float]]]
+    seen: list[tuple[set[str], set[str]]]
 
     def word_scores(self, word: str) -> list[float]:
         """Log frequencies of a lower-case word, or the mean over its longest
@@ -56,6 +59,12 @@ class LanguageModel:
                 return [sum(x) / len(found) for x in zip(*found)]
         return [0.0] * len(self.languages)
 
+    def familiarity(self, word: str) -> list[float]:
+        """Per language, 1 for a word that it has, else the share of the
+        word's longest n-grams that it has."""
+        padded = f" {word} "
+        own = [padded[i:i + LONGEST_GRAM] for i in range(max(1, len(padded) - LONGEST_GRAM + 1))]
+        return [1.0 if word in words else sum(g in grams for g in own) / len(own) for words, grams in self.seen]
 
 
 class Judge:
@@ -68,33 +77,40 @@ class Judge:
     def forget(self) -> None:
         self.rows = _Rows(self.model)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its probability among the learned ones;
-        ``und`` and 0 for NULL, for texts without letters, and when no
-        language was learned. Ties go to the first language by name."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Most likely language, its probability among the learned ones, and
+        how familiar the text's words are in it on average (0 to 1), which is
+        low for a language never learned; ``und`` and zeros for NULL, for texts
+        without letters, and when no language was learned. Ties go to the first
+        language by name."""
         counts = Counter(LETTERS.findall(text.lower())) if text else None
         if not counts or not self.model.languages or not any(c.isalpha() for word in counts for c in word):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         if len(self.rows) > REMEMBERED_WORDS:
             self.forget()
         index = list(map(self.rows.__getitem__, counts))
-        total = np.fromiter(counts.values(), float, len(counts)) @ self.rows.scores[index]
+        times = np.fromiter(counts.values(), float, len(counts))
+        total = times @ self.rows.scores[index]
         odds = np.exp(total - total.max())
         best = int(total.argmax())
-        return self.model.languages[best], float(odds[best] / odds.sum())
+        familiar = times @ self.rows.familiar[index, best] / times.sum()
+        return self.model.languages[best], float(odds[best] / odds.sum()), float(familiar)
 
 
 class _Rows(dict):
-    """Row of each word in the array ``scores``; a new word is scored when asked for."""
+    """Row of each word in the arrays ``scores`` and ``familiar``; a new word is scored when asked for."""
 
     def __init__(self, model: LanguageModel) -> None:
         self.model, self.scores = model, np.zeros((1024, len(model.languages)))
+        self.familiar = np.zeros_like(self.scores)
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
         if row == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+            self.familiar = np.concatenate([self.familiar, np.zeros_like(self.familiar)])
         self.scores[row] = self.model.word_scores(word)
+        self.familiar[row] = self.model.familiarity(word)
         return row
 
 
@@ -136,19 +152,24 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
             for i in range(len(padded) - n + 1):
                 counts[padded[i:i + n], lang] += times
     languages = sorted({lang for _, lang, _ in top})
+    seen = {lang: (set(), set()) for lang in languages}
+    for word, lang, _ in top:
+        seen[lang][0].add(word)
+    for gram, lang in grams[LONGEST_GRAM]:
+        seen[lang][1].add(gram)
     return LanguageModel(languages, _log_shares(top, languages),
                          {n: _log_shares([(g, lang, times) for (g, lang), times in counts.items() if g != " "], languages)
-                          for n, counts in grams.items()})
+                          for n, counts in grams.items()}, list(seen.values()))
 
 
 def language_of(model: LanguageModel, text: str | Column) -> Column:
-    """Column expression: struct of ``lang_pred`` and ``score`` (0 to 1) of
-    each whole text, by ``Judge.predict``."""
+    """Column expression: struct of ``lang_pred``, ``score`` and
+    ``familiar`` (0 to 1) of each whole text, by ``Judge.predict``."""
     shipped = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = Judge(shipped.value)
         for texts in batches:
-            yield pd.DataFrame([own.predict(x) for x in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([own.predict(x) for x in texts], columns=RESULT.names)
 
     return F.pandas_udf(predict, RESULT)(text)

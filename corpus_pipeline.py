@@ -19,11 +19,19 @@ from auditlake.llm.toxicity import fit_toxicity_model, with_toxicity
 from auditlake.sources import raw_table, scratch_root
 
 
+# Least average familiarity of a document's words in its predicted language.
+LEAST_FAMILIAR = 0.7
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without letters.
+    """Drop documents without letters and those in none of the languages that
+    the labelled documents teach. Where they teach none, all documents stay.
     ``lang`` stays as delivered."""
-    found = language_of(fit_language_model(docs), "text")["lang_pred"]
-    return docs.where(found != UNDETERMINED)
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    found = docs.withColumn("__found", language_of(model, "text"))
+    return found.where((F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.familiar") >= LEAST_FAMILIAR)).drop("__found")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from auditlake.llm.mixing import MOST_REPEATS, mixed
 from auditlake.llm.ngram_join import choose_bands, similar_documents
 from auditlake.llm.packing import Tokenizer, packed, planned
 from auditlake.llm.toxicity import fit_toxicity_model, with_toxicity
+from corpus_pipeline import keep_known_languages
 
 
 def made_up_text(rng, letters, n):
@@ -40,6 +41,17 @@ def test_rare_language_is_learned(spark):
     assert model.languages == ["common", "rare"]
 
 
+def test_documents_in_unlearned_languages_are_dropped(spark):
+    rng = random.Random(10)
+    rows = [(made_up_text(rng, "abcd", 30), "x") for _ in range(200)] + [(made_up_text(rng, "efgh", 30), "y") for _ in range(200)]
+    asked = [made_up_text(rng, "abcd", 30), made_up_text(rng, "efgh", 30), made_up_text(rng, "abcdefghijklmnop", 30), "12 ?!", None]
+    docs = spark.createDataFrame(rows + [(t, None) for t in asked], "text string, lang string")
+    kept = keep_known_languages(spark, docs, "").collect()
+    assert len(kept) == 402 and [r.text for r in kept if r.lang is None] == asked[:2]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert keep_known_languages(spark, unlabelled, "").count() == 405
+
+
 def brute_force_classes(rows):
     """Class and links of every row by comparing all pairs."""
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").split()) else set() for _, t in rows]
