@@ -21,10 +21,12 @@ from pyspark.sql import Column, functions as F, types as T
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Elements that never hold article text: page furniture, forms, code.
-FURNITURE = frozenset(
-    "head nav footer aside form script style noscript template iframe object svg canvas button select "
-    "textarea menu dialog audio video datalist".split())
+# Elements that never hold article text: code, media and controls.
+TEXTLESS = frozenset(
+    "head script style noscript template iframe object svg canvas button select textarea audio video datalist".split())
+
+# Elements that are page furniture unless they hold the article.
+FURNITURE = frozenset("nav footer aside form menu dialog".split())
 
 # Words in class, id or role that mark page furniture, adverts, notices and
 # reader comments.
@@ -52,32 +54,45 @@ SCOPES = frozenset("article section div table ul ol dl td th blockquote aside ma
 
 LINK_LIST_SHARE = 0.5
 
+# Elements that show where the article is; the first kind is rare elsewhere.
+TITLES = frozenset(["h1", "main"])
+MARKS = TITLES | {"article"}
+
+# Elements around a whole page, menus included.
+WHOLE_PAGE = frozenset(["html", "body", "form"])
+
 # Stands between the texts of two blocks.
 BLOCK_EDGE = object()
 
 
 class Element:
-    __slots__ = ("tag", "parts", "parent", "chars", "link_chars", "tags", "link_tags", "density", "density_sum", "dropped")
+    __slots__ = ("tag", "parts", "parent", "chars", "link_chars", "tags", "link_tags", "density", "density_sum", "dropped",
+                 "furniture", "plain", "inside", "marks")
 
-    def __init__(self, tag: str, parent: "Element | None", dropped: bool = False) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: "Element | None", dropped: bool = False, furniture: bool = False) -> None:
+        self.tag, self.parent, self.dropped, self.furniture = tag, parent, dropped, furniture
         self.parts: list = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
+        # For drop_furniture: characters outside links, tags of TITLES below,
+        # and number of MARKS below that are in no further furniture.
+        self.plain, self.inside, self.marks = 0, frozenset(), 0
+
+
+def is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(name == "hidden" or name == "aria-hidden" and value == "true"
+               or name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value or "", re.I)
+               for name, value in attrs)
 
 
 def is_furniture(tag: str, attrs: list[tuple[str, str | None]], within_article: bool) -> bool:
-    """Whether an element is page furniture by its tag or by the words of its
-    class, id and role. A header inside the article holds its title and stays."""
+    """Whether an element looks like page furniture by its tag or by the words
+    of its class, id and role. A header inside the article holds its title and stays."""
     if tag in FURNITURE or tag == "header" and not within_article:
         return True
     if tag in ("html", "body", "article", "main"):
         return False
     for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value or "", re.I):
-            return True
         if name in ("class", "id", "role") and value:
             split = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value)
             if FURNITURE_WORDS & set(re.findall(r"[a-z]+", split.lower())):
@@ -112,7 +127,8 @@ class TreeBuilder(HTMLParser):
         article = self.at
         while article is not None and article.tag not in ("article", "main"):
             article = article.parent
-        child = Element(tag, self.at, self.at.dropped or is_furniture(tag, attrs, article is not None))
+        hidden = tag in TEXTLESS or tag not in ("html", "body", "article", "main") and is_hidden(attrs)
+        child = Element(tag, self.at, self.at.dropped or hidden, is_furniture(tag, attrs, article is not None))
         self.at.parts.append(child)
         self.elements.append(child)
         self.at = child
@@ -132,6 +148,36 @@ class TreeBuilder(HTMLParser):
             self.at.parts.append(data)
 
 
+def drop_furniture(elements: list[Element]) -> None:
+    """Drop what looks like page furniture, but no element that holds the article.
+
+    That is one with the ``main`` element, or one with most of the page's text
+    outside links that also has a title, or where no title or article stands
+    outside furniture. So a form or a "has-sidebar" box around the page stays,
+    and reader comments longer than the article go.
+    """
+    for e in reversed(elements):
+        if e.dropped:
+            continue
+        e.plain = 0 if e.tag == "a" else e.plain + sum(len(x.strip()) for x in e.parts if isinstance(x, str))
+        if e.tag in TITLES:
+            e.inside |= {e.tag}
+        e.marks += e.tag in MARKS
+        if e.parent is not None:
+            e.parent.plain += e.plain
+            e.parent.inside |= e.inside
+            e.parent.marks += 0 if e.furniture else e.marks
+    page, marks = elements[0].plain, elements[0].marks
+    for e in elements[1:]:
+        if e.parent.dropped:
+            e.dropped = True
+        elif e.furniture and not e.dropped:
+            if "main" in e.inside or 2 * e.plain > page and (e.inside or not marks):
+                marks += e.marks
+            else:
+                e.dropped = True
+
+
 def measure(elements: list[Element]) -> None:
     """Fill in characters, tags, densities and density sums, children first
     (an element stands behind its parent in the list)."""
@@ -169,8 +215,9 @@ def main_element(elements: list[Element]) -> Element:
     The threshold is the least density on the path from that element to the
     body. The parent takes over as long as at least half of the text that it
     adds stands in children that reach the threshold and are no link lists.
+    A parent that adds no text is passed over.
     """
-    best = max((e for e in elements if not e.dropped), key=lambda e: e.density_sum)
+    article = best = max((e for e in elements if not e.dropped), key=lambda e: e.density_sum)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
@@ -183,12 +230,14 @@ def main_element(elements: list[Element]) -> Element:
         if added and 2 * dense < added and not in_article:
             break
         best = parent
-    return best
+        article = parent if added else article
+    return article
 
 
 def block_texts(top: Element) -> Iterator[str]:
     """Texts of the blocks below an element, in page order, white space
-    within a block turned into one space."""
+    within a block turned into one space. Lists of links are left out only
+    where the element is the whole page; those within an article belong to it."""
     run: list[str] = []
     todo: list = [top]
     while todo:
@@ -199,7 +248,7 @@ def block_texts(top: Element) -> Iterator[str]:
             if text := " ".join("".join(run).split()):
                 yield text
             run = []
-        elif not x.dropped and not (x is not top and is_link_list(x)):
+        elif not x.dropped and not (top.tag in WHOLE_PAGE and x is not top and is_link_list(x)):
             edge = [BLOCK_EDGE] if x.tag in BLOCKS else []
             todo += [*edge, *reversed(x.parts), *edge]
     if text := " ".join("".join(run).split()):
@@ -213,6 +262,7 @@ def extract(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    drop_furniture(builder.elements)
     measure(builder.elements)
     return "\n".join(block_texts(main_element(builder.elements)))
 

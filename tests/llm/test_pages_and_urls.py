@@ -16,6 +16,17 @@ def test_article_without_furniture():
     assert extract(PAGE) == "Title & more\nFirst para with a link and text.\nSecond para is bold.\none\ntwo\nThird."
 
 
+def test_article_inside_apparent_furniture():
+    for start, end in (("<form>", "</form>"), ('<div class="site has-sidebar">', "</div>"), ('<form><div class="content-with-sidebar">', "</div></form>")):
+        assert extract(PAGE.replace('<div id="page">', start + '<div id="page">').replace("<form><p>Sub", end + "<form><p>Sub")) == extract(PAGE)
+
+
+def test_linked_names_in_article_stay_and_long_comments_go():
+    table = "<table>" + "".join(f"<tr><td><a href=x>Name {i}</a>" for i in range(4)) + "</table>"
+    page = PAGE.replace("<p>Third.</p>", table + "<p>Third.</p>").replace("<p>I disagree", "<p>" + "No, never. " * 200 + "<p>I disagree")
+    assert extract(page) == extract(PAGE).replace("Third.", "Name 0\nName 1\nName 2\nName 3\nThird.")
+
+
 def test_odd_pages():
     assert [extract(x) for x in (None, "", " ", "plain", "<p>a<p>b", "</div></p>", "<b><i>x")] == ["", "", "", "plain", "a\nb", "", "x"]
     assert extract("<div>" * 3000 + "deep") == "deep"
