@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from auditlake.operators.ordering import global_position
+
 START, END = "<|im_start|>", "<|im_end|>"
 
 # Speakers that set the scene and never take part.
 NARRATORS = ("system",)
 UNNAMED = "unknown"
 
-# Turns of a conversation that are rendered together; a longer one goes on in
-# a further segment.
+# Messages of a conversation that are rendered together; a longer one goes on
+# in a further segment.
 SEGMENT_TURNS = 4096
 
 
@@ -31,18 +33,29 @@ def perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFr
     follow ``turn``, then speaker and text; those without a turn come first.
     Exact repeated rows count once. A NULL or blank speaker is ``unknown``, a
     NULL text is empty, and marks within a text are broken up so that they end
-    nothing. A message without ``conv_id`` is a dialogue of its own. A segment
-    in which only narrators speak gives no row.
+    nothing. A message without ``conv_id`` is a dialogue of its own. A
+    conversation in which only narrators speak gives no row.
+
+    A segment holds ``segment_turns`` messages, counted by their position in
+    the conversation. Each later one begins with the conversation's first
+    narrator message, and every participant gets a view of every segment.
     """
     speaker = F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit(UNNAMED))
     content = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
-    said = turns.select(
-        "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / segment_turns).cast("long").alias("segment"),
-        F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).alias("lone"),
-        F.struct(F.col("turn"), speaker.alias("speaker"), content.alias("content")).alias("said"))
-    whole = said.groupBy("conv_id", "segment", "lone").agg(F.array_sort(F.collect_set("said")).alias("said"))
-    taking_part = F.array_distinct(F.filter(F.col("said.speaker"), lambda s: ~s.isin(*NARRATORS)))
-    views = whole.select("conv_id", "segment", "said", F.explode(taking_part).alias("perspective"))
+    dialogue = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")),
+                          F.concat(F.lit("?"), F.xxhash64("turn", "role", "text").cast("string")))
+    said = turns.select("conv_id", dialogue.alias("dialogue"), "turn", speaker.alias("speaker"), content.alias("content")).distinct()
+    placed = global_position(said, [F.col(c) for c in ("dialogue", "turn", "speaker", "content")], "place")
+    message, narrated = F.struct("place", "speaker", "content"), F.col("speaker").isin(*NARRATORS)
+    starts = placed.groupBy("dialogue").agg(F.min("place").alias("start"), F.min(F.when(narrated, message)).alias("scene"))
+    segments = (placed.join(starts.select("dialogue", "start"), "dialogue")
+                .withColumn("segment", F.floor((F.col("place") - F.col("start")) / segment_turns).cast("long"))
+                .groupBy("conv_id", "dialogue", "segment").agg(F.array_sort(F.collect_list(message)).alias("said")))
+    earlier = F.col("scene.place") < F.col("said")[0]["place"]
+    whole = segments.join(starts.select("dialogue", "scene"), "dialogue").withColumn(
+        "said", F.when(earlier, F.concat(F.array("scene"), "said")).otherwise(F.col("said")))
+    taking_part = placed.where(~narrated).select("dialogue", F.col("speaker").alias("perspective")).distinct()
+    views = whole.join(taking_part, "dialogue")
     messages = F.transform("said", lambda m: _seen_by(F.col("perspective"), m))
     rendered = F.transform("messages", _rendered)
     return (views.withColumn("messages", messages).withColumn("pieces", rendered)

@@ -77,3 +77,15 @@ def test_every_participant_becomes_the_assistant(spark):
         assert said == [m.content + "<|im_end|>" for m in r.messages if m.role == "assistant"]
         assert r.text.count("<|im_end|>") == len(r.messages)
     assert perspectives(df.limit(0)).count() == 0
+
+
+def test_segments_are_cut_by_position(spark):
+    # Made-up turns: numbers repeat or are missing, and one speaker is soon silent.
+    rows = [(1, 0, "system", "Be kind."), (1, 0, "zoe", "Hi")] + [(1, i % 3 + 1 if i % 2 else 1, "ann", f"{i:02}") for i in range(18)]
+    rows += [(2, None, "bob", f"{i}") for i in range(9)]
+    got = {(r.conv_id, r.segment, r.perspective): r.messages for r in
+           perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), segment_turns=5).collect()}
+    assert set(got) == {(1, s, who) for s in range(4) for who in ("ann", "zoe")} | {(2, 0, "bob"), (2, 1, "bob")}
+    assert all(m[0].content == "Be kind." and len(m) == 5 + (s > 0) for (c, s, _), m in got.items() if c == 1)
+    said = [m.content for s in range(4) for m in got[1, s, "ann"][s > 0:]]
+    assert sorted(said) == sorted(r[3] for r in rows if r[0] == 1)
