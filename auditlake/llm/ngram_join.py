@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from auditlake.llm.tiles import dealt_to_tiles, new_links, smallest_reachable
 from auditlake.operators.components import connected_components
@@ -155,15 +155,43 @@ def similar_documents(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, r
     smallest doc_id reachable over links, ``n_links`` the number of other
     documents linked directly. Documents without words (NULL, empty or
     blank) link with nothing. Every row counts as a document, also where
-    rows repeat a doc_id.
+    rows repeat a doc_id or have none.
     """
+    return classified(docs, min_similarity, recall, tile_rows).select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+
+
+def one_of_each_class(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, recall: float = RECALL,
+                      tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Keep one row of ``docs`` for each class of ``similar_documents``: that
+    with the smallest doc_id, one without an id only where no other has one.
+    Classes are told apart by their texts, so different texts that share a
+    doc_id all stay, and so do documents without words."""
+    found = classified(docs, min_similarity, recall, tile_rows).checkpoint()
+    first = found.where("component IS NOT NULL").groupBy("component").agg(_first_text().alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("__id"), F.col("first.text_hash").alias("__kept"))
+    wordless = found.where("component IS NULL").select(F.col("text_hash").alias("__hash")).distinct()
+    hashed = docs.withColumn("__hash", F.xxhash64("text"))
+    chosen = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__kept")))
+    return (chosen.dropDuplicates(["doc_id", "__hash"]).select(*docs.columns)
+            .unionByName(hashed.join(wordless, "__hash", "left_semi").select(*docs.columns)))
+
+
+def _first_text() -> Column:
+    """Aggregate: id and text hash of the smallest doc_id, NULL last."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+
+
+def classified(docs: DataFrame, min_similarity: float, recall: float, tile_rows: int) -> DataFrame:
+    """Every document's ``doc_id``, ``text_hash``, ``component`` (one for each
+    class), ``class_id`` and ``n_links``; the last three are NULL without words."""
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = signatures(docs, *choose_bands(min_similarity, recall)).checkpoint()
     classes = (signed.where("class_hash IS NOT NULL").groupBy("class_hash")
-               .agg(F.min(F.struct("doc_id", "text_hash")).alias("rep"), F.count(F.lit(1)).alias("copies"),
+               .agg(_first_text().alias("rep"), F.count(F.lit(1)).alias("copies"),
                     F.first("bands").alias("bands"))
-               .select("class_hash", "rep.*", "copies", "bands").checkpoint())
+               .select("class_hash", "rep.doc_id", "rep.text_hash", "copies", "bands").checkpoint())
     sought = classes.drop("bands").join(candidate_groups(classes), "class_hash")
     tiles = dealt_to_tiles(sought, "candidates", F.col("class_hash"), tile_rows)
     found = compared(docs, tiles, min_similarity).checkpoint()
@@ -173,9 +201,8 @@ def similar_documents(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, r
                .join(chained, "class_hash", "left").withColumn("component", F.coalesce("component", "class_hash")))
     named = settled.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     by_class = settled.join(named, "component").select(
-        "class_hash", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc_id", "class_hash").join(by_class, "class_hash", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        "class_hash", "component", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return signed.select("doc_id", "text_hash", "class_hash").join(by_class, "class_hash", "left").drop("class_hash")
 
 
 def candidate_groups(classes: DataFrame) -> DataFrame:
@@ -194,10 +221,15 @@ def compared(docs: DataFrame, tiles: DataFrame, min_similarity: float) -> DataFr
     the smallest class it reaches (itself included).
 
     Texts meet their tiles first and are then dealt by tile, so that the tiles
-    of one large group go to many tasks.
+    of one large group go to many tasks. Copies without an id are cut to one
+    before, as nothing else tells them apart.
     """
     tile = ["candidates", "low", "high"]
-    texts = (docs.join(tiles, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash", "low", "high"])
+    unnamed = docs.where("doc_id IS NULL").dropDuplicates(["text_hash"])
+    sought = tiles.withColumnsRenamed({"doc_id": "sought_id", "text_hash": "sought_hash"})
+    texts = (docs.where("doc_id IS NOT NULL").unionByName(unnamed)
+             .join(sought, F.col("doc_id").eqNullSafe(F.col("sought_id")) & (F.col("text_hash") == F.col("sought_hash")))
+             .dropDuplicates(["doc_id", "text_hash", "low", "high"])
              .select(*tile, "part", "class_hash", "copies", "text").repartition(*tile))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from auditlake.llm.language import UNDETERMINED, fit_language_model, language_of
 from auditlake.llm.mixing import mixed
-from auditlake.llm.ngram_join import similar_documents
+from auditlake.llm.ngram_join import one_of_each_class
 from auditlake.llm.packing import packed
 from auditlake.llm.toxicity import fit_toxicity_model, with_toxicity
 from auditlake.sources import raw_table, scratch_root
@@ -43,11 +43,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies;
-    rows that repeat an id give one, rows without an id all stay."""
-    kept = similar_documents(docs).where("class_id = doc_id").select(F.col("doc_id").alias("__kept")).distinct()
-    chosen = docs.join(kept, F.col("doc_id") == F.col("__kept")).drop("__kept").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id IS NULL"))
+    """Keep the document with the smallest id of each class of near copies."""
+    return one_of_each_class(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

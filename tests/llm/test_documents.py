@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.language import fit_language_model, language_of
 from auditlake.llm.mixing import MOST_REPEATS, mixed
-from auditlake.llm.ngram_join import choose_bands, similar_documents
+from auditlake.llm.ngram_join import choose_bands, one_of_each_class, similar_documents
 from auditlake.llm.packing import Tokenizer, packed, planned
 from auditlake.llm.toxicity import fit_toxicity_model, with_toxicity
 from corpus_pipeline import keep_known_languages
@@ -80,6 +80,18 @@ def test_similar_documents_match_brute_force(spark):
     assert similar_documents(df.limit(0)).count() == 0
 
 
+def test_missing_and_repeated_ids(spark):
+    words = made_up_text(random.Random(11), "abcdefgh", 80).split()
+    text, near, lone = " ".join(words), " ".join(words[:-1] + ["changed"]), made_up_text(random.Random(12), "ijkl", 40)
+    rows = [(None, text), (4, text), (3, near), (3, lone), (None, near + " end"), (None, None), (7, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.n_links for r in similar_documents(df).collect()) == [0, 0, 0, 3, 3, 3, 3]
+    kept = [tuple(r) for r in one_of_each_class(df).collect()]
+    assert len(kept) == 4 and set(kept) == {(3, near), (3, lone), (None, None), (7, "")}
+    unnamed = df.withColumn("doc_id", F.lit(None).cast("long"))
+    assert one_of_each_class(unnamed).count() == 4
+
+
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= 256
