@@ -18,9 +18,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from auditlake.llm.tiles import dealt_to_tiles, new_links, smallest_reachable
+from auditlake.llm.tiles import new_links, smallest_reachable
 from auditlake.operators.components import connected_components
-from auditlake.sources.lake import checkpoint_root
+from auditlake.sources.lake import checkpoint_root, scratch_root
 
 NGRAM_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -39,6 +39,9 @@ TILE_NGRAMS = 4096
 # Word hashes remembered by a task before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
+# Column that identifies a text while tables are joined.
+KEY = "__text_key"
+
 SIGNATURE = "doc_id {id}, text_hash long, class_hash long, bands array<long>"
 
 
@@ -166,15 +169,33 @@ def one_of_each_class(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, r
     """Keep one row of ``docs`` for each class of ``similar_documents``: that
     with the smallest doc_id, one without an id only where no other has one.
     Classes are told apart by their texts, so different texts that share a
-    doc_id all stay, and so do documents without words."""
+    doc_id all stay, and so do documents without words.
+
+    What stays is decided on ids and hashes; the texts then meet the table of
+    kept keys once, and only keys that several rows share are cut to one row.
+    """
     found = classified(docs, min_similarity, recall, tile_rows).checkpoint()
-    first = found.where("component IS NOT NULL").groupBy("component").agg(_first_text().alias("first"))
-    kept = first.select(F.col("first.doc_id").alias("__id"), F.col("first.text_hash").alias("__kept"))
-    wordless = found.where("component IS NULL").select(F.col("text_hash").alias("__hash")).distinct()
-    hashed = docs.withColumn("__hash", F.xxhash64("text"))
-    chosen = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__kept")))
-    return (chosen.dropDuplicates(["doc_id", "__hash"]).select(*docs.columns)
-            .unionByName(hashed.join(wordless, "__hash", "left_semi").select(*docs.columns)))
+    rows = found.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    first = (rows.where("component IS NOT NULL").groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "rows")).alias("first")))
+    kept = (first.select(_key("first.doc_id", "first.text_hash"), (F.col("first.rows") > 1).alias("__repeated"))
+            .unionByName(rows.where("component IS NULL").select(_key("doc_id", "text_hash"), F.lit(False).alias("__repeated"))))
+    chosen = docs.withColumn(KEY, _key("doc_id", F.xxhash64("text"))).join(_sized(kept), KEY)
+    return (chosen.where("NOT __repeated").unionByName(chosen.where("__repeated").dropDuplicates([KEY]))
+            .select(*docs.columns))
+
+
+def _key(doc_id: Column | str, text_hash: Column | str) -> Column:
+    """One column that tells texts apart, also those that share an id or have none."""
+    return F.struct(F.col(doc_id).alias("id"), (F.col(text_hash) if isinstance(text_hash, str) else text_hash).alias("hash")).alias(KEY)
+
+
+def _sized(keys: DataFrame) -> DataFrame:
+    """The table read back from files, so that Spark knows its size and sends
+    it to the texts where it is small instead of moving all texts."""
+    folder = f"{scratch_root(keys.sparkSession)}/keys"
+    keys.write.parquet(folder)
+    return keys.sparkSession.read.parquet(folder)
 
 
 def _first_text() -> Column:
@@ -192,9 +213,7 @@ def classified(docs: DataFrame, min_similarity: float, recall: float, tile_rows:
                .agg(_first_text().alias("rep"), F.count(F.lit(1)).alias("copies"),
                     F.first("bands").alias("bands"))
                .select("class_hash", "rep.doc_id", "rep.text_hash", "copies", "bands").checkpoint())
-    sought = classes.drop("bands").join(candidate_groups(classes), "class_hash")
-    tiles = dealt_to_tiles(sought, "candidates", F.col("class_hash"), tile_rows)
-    found = compared(docs, tiles, min_similarity).checkpoint()
+    found = compared(docs, candidate_tiles(classes, tile_rows), min_similarity).checkpoint()
     linked = found.groupBy("class_hash").agg(F.sum("links").alias("links"))
     chained = connected_components(found, "class_hash", "joined").withColumnRenamed("vertex", "class_hash")
     settled = (classes.select("class_hash", "doc_id", "copies").join(linked, "class_hash", "left")
@@ -215,22 +234,40 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
         F.col("vertex").alias("class_hash"), F.col("component").alias("candidates"))
 
 
-def compared(docs: DataFrame, tiles: DataFrame, min_similarity: float) -> DataFrame:
-    """Compare the texts of each tile of the candidate groups. Returns, for
-    every class and tile, the documents of the classes linked to it there and
-    the smallest class it reaches (itself included).
+def candidate_tiles(classes: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal each candidate group to parts of about ``tile_rows`` classes and
+    name the parts that every class has to meet: (class_hash, doc_id,
+    text_hash, copies, candidates, part, others).
 
-    Texts meet their tiles first and are then dealt by tile, so that the tiles
-    of one large group go to many tasks. Copies without an id are cut to one
-    before, as nothing else tells them apart.
+    A class meets only the parts that hold a class with one of its band
+    hashes. So texts of a long chain of loosely alike ones are not each
+    copied to all parts of the chain.
+    """
+    grouped = classes.join(candidate_groups(classes), "class_hash")
+    sizes = grouped.groupBy("candidates").agg(F.ceil(F.count(F.lit(1)) / tile_rows).cast("int").alias("parts"))
+    dealt = (grouped.join(sizes, "candidates")
+             .withColumn("part", F.pmod(F.xxhash64("class_hash"), F.col("parts")).cast("int")).checkpoint())
+    banded = dealt.where("parts > 1").select("class_hash", F.explode("bands").alias("band"), "part")
+    present = banded.select("band", F.col("part").alias("other")).distinct()
+    met = banded.join(present, "band").groupBy("class_hash").agg(F.collect_set("other").alias("others"))
+    return (dealt.join(met, "class_hash", "left")
+            .withColumn("others", F.coalesce("others", F.array("part"))).drop("bands", "parts"))
+
+
+def compared(docs: DataFrame, sought: DataFrame, min_similarity: float) -> DataFrame:
+    """Compare the texts of each tile, a pair of parts of one candidate group.
+    Returns, for every class and tile, the documents of the classes linked to
+    it there and the smallest class it reaches (itself included).
+
+    Each text is fetched once and then dealt by tile, so that the tiles of
+    one large group go to many tasks.
     """
     tile = ["candidates", "low", "high"]
-    unnamed = docs.where("doc_id IS NULL").dropDuplicates(["text_hash"])
-    sought = tiles.withColumnsRenamed({"doc_id": "sought_id", "text_hash": "sought_hash"})
-    texts = (docs.where("doc_id IS NOT NULL").unionByName(unnamed)
-             .join(sought, F.col("doc_id").eqNullSafe(F.col("sought_id")) & (F.col("text_hash") == F.col("sought_hash")))
-             .dropDuplicates(["doc_id", "text_hash", "low", "high"])
-             .select(*tile, "part", "class_hash", "copies", "text").repartition(*tile))
+    wanted = _sized(sought.select(_key("doc_id", "text_hash"), "class_hash", "copies", "candidates", "part", "others"))
+    texts = (docs.select(_key("doc_id", "text_hash"), "text").join(wanted, KEY).dropDuplicates([KEY])
+             .withColumn("other", F.explode("others"))
+             .select("candidates", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                     "part", "class_hash", "copies", "text").repartition(*tile))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("class_hash", ignore_index=True)

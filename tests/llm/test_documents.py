@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.language import fit_language_model, language_of
 from auditlake.llm.mixing import MOST_REPEATS, mixed
-from auditlake.llm.ngram_join import choose_bands, one_of_each_class, similar_documents
+from auditlake.llm.ngram_join import candidate_tiles, choose_bands, one_of_each_class, similar_documents
 from auditlake.llm.packing import Tokenizer, packed, planned
 from auditlake.llm.toxicity import fit_toxicity_model, with_toxicity
 from corpus_pipeline import keep_known_languages
@@ -90,6 +90,21 @@ def test_missing_and_repeated_ids(spark):
     assert len(kept) == 4 and set(kept) == {(3, near), (3, lone), (None, None), (7, "")}
     unnamed = df.withColumn("doc_id", F.lit(None).cast("long"))
     assert one_of_each_class(unnamed).count() == 4
+    # Of rows that are the same altogether one stays, but every wordless one.
+    assert one_of_each_class(df.unionByName(df)).count() == 6
+
+
+def test_texts_of_a_loose_chain_meet_few_parts(spark):
+    # Each class shares one band hash with the next, the last ten share one.
+    rows = [(i, i, i, 1, [i, i + 1] + ([900] if i >= 190 else [])) for i in range(200)]
+    classes = spark.createDataFrame(rows, "class_hash long, doc_id long, text_hash long, copies long, bands array<long>")
+    got = {r.class_hash: r for r in candidate_tiles(classes, tile_rows=4).collect()}
+    part = {i: r.part for i, r in got.items()}
+    assert len(got) == 200 and len(set(part.values())) > 40
+    for i, r in got.items():
+        met = {part[j] for j in range(200) if set(rows[i][4]) & set(rows[j][4])}
+        assert set(r.others) == met
+    assert sum(len(r.others) for r in got.values()) < 800
 
 
 def test_bands_reach_the_recall():
