@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from auditlake.llm.bitsliced_search import top_scores
 from auditlake.llm.chat_views import perspectives
+from auditlake.llm.conversation_trie import prefix_nodes, turn_lists, with_shared_openings
 from auditlake.llm.language import fit_language_model, language_of
+from auditlake.llm.lexical_search import top_documents
 from auditlake.llm.main_text import main_text
 from auditlake.llm.mixing import mixed
 from auditlake.llm.ngram_join import similar_documents
 from auditlake.llm.packing import packed
+from auditlake.llm.sentence_pieces import encoded
 from auditlake.llm.toxicity import fit_toxicity_model, with_toxicity
 from auditlake.llm.url_filter import judged_urls
 from auditlake.llm.vector_links import vector_duplicates
@@ -96,3 +99,29 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as tokens in sequences of at most 2048, by the byte-level
     vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return packed(raw_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def benchmark_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return top_documents(raw_table(spark, base_dir, "documents"), raw_table(spark, base_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of every document's ids, and digest of the text they
+    decode to, by the merge-type vocabulary in the folder that
+    ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    found = raw_table(spark, base_dir, "documents").select("doc_id", encoded("text", model).alias("found"))
+    ids = F.col("found.ids")
+    return found.select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"), "found.corrected")
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shared openings of the conversations, after giving each hundred of
+    them common first turns."""
+    lists = turn_lists(raw_table(spark, base_dir, "conversations"))
+    return prefix_nodes(with_shared_openings(lists))
