@@ -11,10 +11,12 @@ are taken should they ever differ.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from operator import add
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -22,9 +24,12 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 SPACE = "▁"
 
 # Words remembered by a task before it starts afresh, and the longest of them.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
 
+# Characters of the texts that a task encodes at once, beyond the first text.
+CHARACTERS_AT_ONCE = 1_000_000
+
 ENCODED = "ids array<int>, decoded string, corrected boolean"
 
 
@@ -48,69 +53,77 @@ class PieceEncoder:
         self.bytes = [i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE]
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*", re.DOTALL)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[list[int], str]] = {}
         self.corrected: set[str] = set()
 
     def merged(self, word: str) -> list[int]:
         """Ids of one word by the agenda of adjacent pairs."""
-        parts = list(word)
-        n = len(parts)
+        cost_of, parts, n = self.costs.get, list(word), len(word)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda: list[tuple[float, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            pair = parts[left] + parts[right]
-            if pair in self.costs:
-                heapq.heappush(agenda, (self.costs[pair], left, right, len(pair)))
-
-        for i in range(n - 1):
-            offer(i, i + 1)
+        # (cost, left part, right part, length of both), the best pair first.
+        agenda = [(cost, i, i + 1, 2) for i, pair in enumerate(map(add, parts, parts[1:])) if (cost := cost_of(pair)) is not None]
+        heapify(agenda)
         while agenda:
-            _, left, right, size = heapq.heappop(agenda)
+            _, left, right, size = heappop(agenda)
+            a, b = parts[left], parts[right]
             # One of the two may have been joined to another neighbour since.
-            if not parts[left] or not parts[right] or len(parts[left]) + len(parts[right]) != size:
+            if not a or not b or len(a) + len(b) != size:
                 continue
-            parts[left] += parts[right]
+            joined = parts[left] = a + b
             parts[right] = ""
-            after[left] = after[right]
-            if after[right] < n:
-                before[after[right]] = left
-                offer(left, after[right])
-            if before[left] >= 0:
-                offer(before[left], left)
-        return [i for part in parts if part for i in self._piece(part)]
+            after[left] = later = after[right]
+            if later < n:
+                before[later] = left
+                if (cost := cost_of(joined + parts[later])) is not None:
+                    heappush(agenda, (cost, left, later, size + len(parts[later])))
+            earlier = before[left]
+            if earlier >= 0 and (cost := cost_of(parts[earlier] + joined)) is not None:
+                heappush(agenda, (cost, earlier, left, size + len(parts[earlier])))
+        try:
+            return [self.ids[part] for part in parts if part]
+        except KeyError:
+            return [i for part in parts if part for i in self._piece(part)]
 
     def _piece(self, part: str) -> list[int]:
-        found = self.ids.get(part)
-        return [self.bytes[b] for b in part.encode()] if found is None else [found]
+        """Id of a piece, or those of its bytes where the vocabulary lacks it."""
+        return [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words and hold them against the library."""
+        """Encode new words, hold them against the library and decode them."""
         new = [w for w in words if w not in self.known]
         # The library puts a space before a text, but not before an empty one.
         expected = self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)
-        for word, ids in zip(new, expected):
-            own = self.merged(word)
-            if ids != own and word != SPACE:
+        found = [self.merged(w) for w in new]
+        for i, word in enumerate(new):
+            if found[i] != expected[i] and word != SPACE:
                 self.corrected.add(word)
-                own = ids
-            self.known[word] = own
+                found[i] = expected[i]
+        self.known.update(zip(new, zip(found, self.library.decode(found, num_threads=1))))
 
-    def __call__(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-        """Ids of each text, and whether the library corrected any of them."""
+    def __call__(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, bool]]:
+        """Ids of each text, the text that they decode to, and whether the
+        library corrected any of them. Each word begins with a space, which
+        the library takes off, so decoded words are joined by one."""
         split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         self._learn({w for words in split for w in words})
-        known = self.known
-        out = [[i for w in words for i in known[w]] for words in split]
-        corrected = [bool(self.corrected) and not self.corrected.isdisjoint(words) for words in split]
-        for word in [w for w in known if len(w) > LONGEST_REMEMBERED]:
-            del known[word]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        return out, corrected
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.library.decode(ids, num_threads=1)
+        for words in split:
+            known = [self.known[w] for w in words]
+            yield (np.array([i for ids, _ in known for i in ids], np.int32), " ".join([text for _, text in known]),
+                   bool(self.corrected) and not self.corrected.isdisjoint(words))
+        for word in [w for w in self.known if len(w) > LONGEST_REMEMBERED]:
+            del self.known[word]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+
+
+def portions(texts: list[str], characters: int = CHARACTERS_AT_ONCE) -> Iterator[list[str]]:
+    """The texts in lists that end once they hold so many characters."""
+    first = size = 0
+    for i, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= characters or i == len(texts):
+            yield texts[first:i]
+            first, size = i, 0
 
 
 def encoded(text: str | Column, model: bytes) -> Column:
@@ -120,8 +133,8 @@ def encoded(text: str | Column, model: bytes) -> Column:
     empty; an empty text has no ids. No ids for begin or end are added."""
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model)
-        for texts in batches:
-            ids, corrected = encoder(texts.tolist())
-            yield pd.DataFrame({"ids": ids, "decoded": encoder.decode(ids), "corrected": corrected})
+        for batch in batches:
+            for texts in portions(batch.tolist()):
+                yield pd.DataFrame(list(encoder(texts)), columns=["ids", "decoded", "corrected"])
 
     return F.pandas_udf(encode, ENCODED)(F.coalesce(text, F.lit("")))

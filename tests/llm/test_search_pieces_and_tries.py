@@ -13,7 +13,7 @@ from auditlake.llm.conversation_trie import EMPTY, prefix_nodes, turn_lists, wit
 from auditlake.llm.lexical_search import top_documents
 from auditlake.llm.queries import benchmark_documents, conversation_prefixes, document_pieces
 from auditlake.llm.radix_tree import Direct, Indexed, RadixTree, Sorted
-from auditlake.llm.sentence_pieces import PieceEncoder, encoded
+from auditlake.llm.sentence_pieces import PieceEncoder, encoded, portions
 
 
 def scored_by_hand(docs, items, k):
@@ -65,8 +65,9 @@ def test_pieces_equal_the_library(spark, data_dir, model):
     texts += ["", " ", "  ", " a  b ", "▁", "a▁b", "▁ ▁", "<s>x</s>", "a\x00b\n\n\tc", "日本語テスト", "🙂👍🏽", "x" * 5000, "aba" * 700, "don't 12½ €5", "<0x41>"]
     library, encoder = SentencePieceProcessor(model_proto=model), PieceEncoder(model)
     expected = library.encode(texts)
-    ids, corrected = encoder(texts)
-    assert ids == expected and not any(corrected)
+    found = [x for part in portions(texts, 50_000) for x in encoder(part)]
+    assert [(ids.tolist(), text) for ids, text, _ in found] == [(ids, library.decode(ids)) for ids in expected]
+    assert not any(corrected for _, _, corrected in found)
     rows = spark.createDataFrame([*enumerate(texts[-15:]), (99, None)], "n int, text string").select("n", encoded("text", model).alias("e"))
     got = {r.n: r.e for r in rows.collect()}
     assert got[99].ids == [] and got[99].decoded == ""
