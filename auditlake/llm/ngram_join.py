@@ -11,7 +11,7 @@ chains of links, and its number of links.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,10 @@ TILE_ROWS = 256
 # Distinct n-grams whose presence is compared at once, to bound memory.
 TILE_NGRAMS = 4096
 
+# Bits of the filter for texts that are compared, and those in one bitmap of Spark.
+FILTER_BITS = 1 << 27
+BITMAP_BITS = 32_768
+
 # Word hashes remembered by a task before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
@@ -198,6 +202,27 @@ def _sized(keys: DataFrame) -> DataFrame:
     return keys.sparkSession.read.parquet(folder)
 
 
+def _filter_for(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that is true for every hash of the table and false for most
+    others, so that few other texts are moved to meet it. It is a table of
+    ``FILTER_BITS`` bits, whatever the number of keys."""
+    bit = F.pmod(F.col(f"{KEY}.hash"), F.lit(FILTER_BITS))
+    part = F.floor(bit / BITMAP_BITS).cast("int").alias("part")
+    found = keys.select(part, (bit % BITMAP_BITS).alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for r in found.collect():
+        start = r.part * BITMAP_BITS // 8
+        bits[start:start + BITMAP_BITS // 8] = np.frombuffer(r.bits, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def present(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy() % FILTER_BITS
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return present
+
+
 def _first_text() -> Column:
     """Aggregate: id and text hash of the smallest doc_id, NULL last."""
     return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
@@ -259,12 +284,13 @@ def compared(docs: DataFrame, sought: DataFrame, min_similarity: float) -> DataF
     Returns, for every class and tile, the documents of the classes linked to
     it there and the smallest class it reaches (itself included).
 
-    Each text is fetched once and then dealt by tile, so that the tiles of
-    one large group go to many tasks.
+    Each text is fetched once, past a filter that keeps most others where
+    they are, and then dealt by tile, so that the tiles of one large group go
+    to many tasks.
     """
     tile = ["candidates", "low", "high"]
     wanted = _sized(sought.select(_key("doc_id", "text_hash"), "class_hash", "copies", "candidates", "part", "others"))
-    texts = (docs.select(_key("doc_id", "text_hash"), "text").join(wanted, KEY).dropDuplicates([KEY])
+    texts = (docs.where(_filter_for(wanted)("text_hash")).select(_key("doc_id", "text_hash"), "text").join(wanted, KEY).dropDuplicates([KEY])
              .withColumn("other", F.explode("others"))
              .select("candidates", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                      "part", "class_hash", "copies", "text").repartition(*tile))
