@@ -148,15 +148,18 @@ def silver_conform(bronze: DataFrame, table: str) -> DataFrame:
     return bronze.where(F.col(key).isNotNull()).select(*cols, *CARRIED_LINEAGE)
 
 
-def silver_latest(bronze: DataFrame, table: str) -> DataFrame:
-    """One silver row per key of a table with ``updated_date``: the most
-    recently updated one (no date counts as oldest), of equals the one landed
-    last."""
+def silver_latest(bronze: DataFrame, table: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """One silver row per key: the most recently updated one (no date counts
+    as oldest), of equals the one landed last. Findings are validated first;
+    the others' lineage columns are left out."""
+    if table == "findings":
+        return silver_findings_latest(silver_findings(bronze, as_of, keep_row_number=True))
     key = KEYS[table]
     others = [c for c in RAW_COLUMNS[table] if c != key]
     rows = bronze.where(F.col(key).isNotNull()).select(
         *[_conform_column(table, c) for c in RAW_COLUMNS[table]], F.col("_source_row_num").alias("__landed"))
-    return latest_per_key(rows, key, [F.col("updated_date"), F.col("__landed")], others)
+    order = [F.col(c) for c in ("updated_date", "__landed") if c in rows.columns]
+    return latest_per_key(rows, key, order, others)
 
 
 def silver_auditable_entities(bronze: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from auditlake.sources.files import (
 from auditlake.sources.csv_extracts import csv_scan, numbered_csv
 from auditlake.sources.column_types import with_fitting_types
 from auditlake.sources.concurrent import run_concurrently
+from auditlake.sources.keyed_table import KeyedTable
 from auditlake.sources.lineage import stamp_lineage, source_row_number
 from auditlake.sources.lake import Lake, checkpoint_root, raw_table, scratch_root
 
 __all__ = [
     "csv_scan", "numbered_csv", "csv_sink", "parquet_scan", "parquet_sink", "materialize_table",
     "table_scan", "append_rows", "path_exists", "stamp_lineage",
-    "source_row_number", "with_fitting_types", "run_concurrently", "Lake", "checkpoint_root", "raw_table", "scratch_root",
+    "source_row_number", "with_fitting_types", "run_concurrently", "KeyedTable", "Lake", "checkpoint_root", "raw_table", "scratch_root",
 ]

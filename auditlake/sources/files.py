@@ -6,6 +6,8 @@ fields, padding is not trimmed, and an empty field reads back as NULL.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Reader and writer options for extract files: header row, comma separated,
@@ -45,18 +47,19 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Rebuild a named table in full at ``path`` and return it read back.
+    """Rebuild a named table in full and return it read back.
 
-    The files at ``path`` are registered in the session's catalog under
-    ``name`` for ``table_scan``; with a shared metastore the table can be read
-    by name from other sessions too. Reading it back also cuts the lineage of
-    the plan that produced it.
+    The rows go to a new folder under ``path``. Only when they are written
+    does ``name`` change over to them, in one step of the catalog, so a reader
+    of the name always finds the old or the new table whole. With a shared
+    metastore it can be read by name from other applications too. Earlier
+    folders stay for readers that still use them.
     """
     spark = df.sparkSession
-    parquet_sink(df, path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.read.parquet(path)
+    folder = f"{path}/{uuid.uuid4().hex}"
+    parquet_sink(df, folder)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{folder}`")
+    return spark.read.parquet(folder)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -64,9 +67,36 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """A path as the file system's own object, and that file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p, fs = _located(spark, path)
+    return fs.exists(p)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    p, fs = _located(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of one small text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file that appears with all its content at once.
+    An existing file is an error."""
+    p, fs = _located(spark, path)
+    part, _ = _located(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(part)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        raise FileExistsError(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,14 @@ def scratch_root(spark: SparkSession) -> str:
 @dataclass(frozen=True)
 class Lake:
     """Paths and table names of the layers of one lake rooted at ``root``.
-    ``prefix`` keeps the names of several lakes in one catalog apart."""
+    ``prefix`` keeps the names of several lakes in one catalog apart; by
+    default it comes from ``root``, so that no two lakes share a name."""
 
     root: str
     prefix: str = ""
 
     def table(self, layer: str, name: str) -> str:
-        return f"{self.prefix}{layer}_{name}"
+        return f"{self.prefix or f'lake_{zlib.crc32(self.root.encode()):08x}_'}{layer}_{name}"
 
     def raw(self, name: str) -> str:
         return f"{self.root}/raw/{name}"
