@@ -12,10 +12,10 @@ from auditlake.schemas import BANDS, TREND_THRESHOLD
 
 def reporting_date(as_of: dt.date | str | None = None) -> Column:
     """The anchor date of a run as a literal. Without ``as_of`` the current
-    date is taken once, on the Python side, so every stage of a run sees the
+    day in UTC is taken once, on the Python side, so every stage of a run sees the
     same day."""
     if as_of is None:
-        as_of = dt.date.today()
+        as_of = dt.datetime.now(dt.timezone.utc).date()
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     return F.lit(as_of)

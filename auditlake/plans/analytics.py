@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from auditlake.functions import band_condition, reporting_date, score_change, trend_direction
 from auditlake.functions.text import upper_code
@@ -298,3 +298,58 @@ def risk_score_outliers(audit_risks: DataFrame, finding_risks: DataFrame, z_limi
     return (s.join(stats, "risk_id")
             .where((F.col("__std") > 0) & (F.abs(F.col("risk_score") - F.col("__mean")) > z_limit * F.col("__std")))
             .select("assessment_id", "risk_id", F.col("risk_score").alias("score"), z.alias("z")))
+
+
+def risk_change_drivers(assessments: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """How much each risk adds to its entity's 3-month score change.
+
+    For entities with scores in the current and the 3-month band. Let P be
+    the entity's mean score in the 3-month band. A risk contributes what its
+    current scores lie above P, shared among all current scores of the
+    entity, less the same for the 3-month band; so the contributions of an
+    entity add up to the change of its mean. Everything comes from sums and
+    counts per entity and risk, which combine map-side.
+    """
+    d = reporting_date(as_of)
+    hits = {band: band_condition(band, "assessment_date", d) for band in ("current", "3m")}
+    sums = [f(F.when(hit, F.col("risk_score"))).alias(f"{name}_{band}")
+            for band, hit in hits.items() for name, f in (("sum", F.sum), ("n", F.count))]
+    per_risk = (assessments.where("entity_id IS NOT NULL AND risk_score IS NOT NULL").groupBy("entity_id", "risk_id").agg(*sums)
+                .where("n_current + n_3m > 0"))
+    entity = Window.partitionBy("entity_id")
+    totals = per_risk.withColumns({f"all_{c}": F.sum(c).over(entity) for c in ("n_current", "sum_3m", "n_3m")})
+    past = F.col("all_sum_3m") / F.col("all_n_3m")
+
+    def above(band: str) -> Column:
+        return (F.coalesce(f"sum_{band}", F.lit(0.0)) - past * F.col(f"n_{band}")) / F.col(f"all_n_{band}")
+
+    return totals.where("all_n_current > 0 AND all_n_3m > 0").select(
+        "entity_id", "risk_id", F.try_divide("sum_current", "n_current").alias("avg_current"),
+        F.try_divide("sum_3m", "n_3m").alias("avg_3m"), F.round(above("current") - above("3m"), 4).alias("contribution"))
+
+
+def _letter_words(text: str) -> Column:
+    """Lower-cased runs of letters of a text; none for NULL."""
+    return F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), r"\P{L}+"), lambda w: w != ""), F.lower)
+
+
+def finding_term_trends(findings: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Findings that mention each word, among those opened in the quarter of
+    the reporting date up to that day, and in the quarter before.
+
+    A finding counts once for a word however often its title and description
+    have it. Shares are of all findings opened in the quarter, NULL if there
+    are none. Words are counted map-side, so common ones gather nowhere.
+    """
+    d = reporting_date(as_of)
+    start = F.trunc(d, "quarter")
+    now = (F.col("opened_date") >= start) & (F.col("opened_date") <= d)
+    before = (F.col("opened_date") >= F.add_months(start, -3)) & (F.col("opened_date") < start)
+    opened = findings.where(now | before).withColumn("__now", F.coalesce(now, F.lit(False)))
+    counts = [F.count_if("__now").alias("findings_now"), F.count_if(~F.col("__now")).alias("findings_before")]
+    total = opened.agg(*counts).first()
+    words = F.array_distinct(F.concat(_letter_words("finding_title"), _letter_words("finding_description")))
+    return (opened.select("__now", F.explode(words).alias("word")).groupBy("word").agg(*counts)
+            .select("word", "findings_now", "findings_before",
+                    F.try_divide("findings_now", F.lit(total.findings_now)).alias("share_now"),
+                    F.try_divide("findings_before", F.lit(total.findings_before)).alias("share_before")))

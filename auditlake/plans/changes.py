@@ -9,7 +9,7 @@ still spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from auditlake.functions import (
     normalise_rag, normalise_severity, normalise_status, trim_text, try_date,
@@ -18,6 +18,7 @@ from auditlake.functions.text import SPACE_SEPARATORS
 from auditlake.operators import latest_per_key
 from auditlake.operators.sequence import with_neighbours
 from auditlake.plans.quality import date_sql
+from auditlake.sources import KeyedTable
 
 FEED_COLUMNS = ["change_id", "op", "event_ts", "ingest_ts", "finding_id", "audit_id", "finding_status",
                 "finding_severity", "finding_rag_status", "due_date", "closed_date", "owner"]
@@ -25,6 +26,9 @@ FEED_COLUMNS = ["change_id", "op", "event_ts", "ingest_ts", "finding_id", "audit
 STATE_COLUMNS = ["finding_id", "audit_id", "finding_status", "finding_severity", "finding_rag_status",
                  "due_date", "closed_date", "owner"]
 
+# Marks findings whose last change is a DELETE.
+DELETED = "is_deleted"
+
 MICROS_PER_MINUTE = 60_000_000
 
 
@@ -62,25 +66,65 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, "finding_id", change_order(), payload)
 
 
-def findings_current_state(base: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert the change feed into the findings table.
-
-    Only a finding's last change matters: a DELETE removes it; an INSERT or
-    UPDATE sets its row from the change, whether or not the base had it.
-    Findings without changes keep their base row, with NULL
-    ``last_change_id`` and ``last_event_ts``. Replaying applied changes
-    changes nothing, since the last change of each finding stays the same.
-    """
-    last = last_changes(normalised_changes(feed))
-    upserts = last.where(F.col("op") != "DELETE").select(
+def _last_rows(feed: DataFrame) -> DataFrame:
+    """The last change of every finding as a row of the findings table."""
+    return last_changes(normalised_changes(feed)).select(
         "finding_id", "audit_id", "finding_status", "finding_severity", "finding_rag_status",
         try_date("due_date").alias("due_date"), try_date("closed_date").alias("closed_date"),
         trim_text("owner").alias("owner"),
-        F.col("change_id").alias("last_change_id"), F.col("event_ts").alias("last_event_ts"))
-    untouched = (base.select(*STATE_COLUMNS).join(last.select("finding_id"), "finding_id", "left_anti")
-                 .withColumns({"last_change_id": F.lit(None).cast("long"),
-                               "last_event_ts": F.lit(None).cast("timestamp")}))
-    return untouched.unionByName(upserts)
+        F.col("change_id").alias("last_change_id"), F.col("event_ts").alias("last_event_ts"),
+        (F.col("op") == "DELETE").alias(DELETED))
+
+
+def start_current_state(table: KeyedTable, findings: DataFrame, buckets: int | None = None) -> None:
+    """Start the table of current findings from a findings table with one row
+    per finding; ``last_change_id`` and ``last_event_ts`` are NULL."""
+    table.create(findings.select(*STATE_COLUMNS, F.lit(None).cast("long").alias("last_change_id"),
+                                 F.lit(None).cast("timestamp").alias("last_event_ts"), F.lit(False).alias(DELETED)), buckets)
+
+
+def apply_changes(table: KeyedTable, feed: DataFrame) -> DataFrame:
+    """Merge a delivery of the change feed into the table of current findings.
+
+    Only a finding's last change matters, and only if it comes after the one
+    the table holds. An INSERT or UPDATE sets the row, whether or not it was
+    there; a DELETE leaves a mark that ``current_findings`` hides, so that
+    older changes delivered again do not bring the finding back. Replaying
+    applied changes changes nothing. Returns what changed, as
+    ``KeyedTable.merge`` does.
+    """
+    def later(old: Column, new: Column) -> Column:
+        def when(row: Column) -> Column:
+            return F.struct(row["last_event_ts"], row["last_change_id"])
+
+        return old["last_change_id"].isNull() | (when(new) > when(old))
+
+    return table.merge(_last_rows(feed), later)
+
+
+def current_findings(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """The findings of the table that are not deleted."""
+    return table.read(spark).where(~F.col(DELETED)).drop(DELETED)
+
+
+def feed_extract_reconciliation(findings: DataFrame, feed: DataFrame) -> DataFrame:
+    """Hold the last change of every finding in the feed against its row in
+    the findings table (one per finding).
+
+    ``outcome`` is 'deleted' or 'not_deleted' after a DELETE, 'missing' where
+    the table lacks the finding, else 'different' or 'equal'. ``differing``
+    names the attributes whose values differ, NULL being equal to NULL; it is
+    empty for every other outcome.
+    """
+    compared = STATE_COLUMNS[1:]
+    extract = findings.select("finding_id", F.struct(*compared).alias("extract"))
+    both = _last_rows(feed).join(extract, "finding_id", "left")
+    absent = F.col("extract").isNull()
+    names = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"extract.{c}")), F.lit(c)) for c in compared]), lambda c: c.isNotNull())
+    outcome = (F.when(F.col(DELETED), F.when(absent, "deleted").otherwise("not_deleted"))
+               .when(absent, "missing").when(F.size(names) > 0, "different").otherwise("equal"))
+    return both.select("finding_id", outcome.alias("outcome"),
+                       F.when(F.col(DELETED) | absent, F.array().cast("array<string>")).otherwise(names).alias("differing"))
 
 
 def finding_status_history(feed: DataFrame) -> DataFrame:

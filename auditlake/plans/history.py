@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from auditlake.operators import latest_per_key
 from auditlake.operators.sequence import with_neighbours
 from auditlake.schemas import RAW_COLUMNS
+from auditlake.sources import KeyedTable
 
 MERGED_AUDIT_COLUMNS = ["audit_id", "entity_id", "audit_status", "audit_rating", "actual_end_date",
                         "lead_auditor_id", "updated_date"]
@@ -35,12 +36,19 @@ def entity_history_scd2(entities: DataFrame) -> DataFrame:
         F.col("__next").isNull().alias("is_current"))
 
 
-def audits_merge_latest(existing: DataFrame, extract: DataFrame) -> DataFrame:
-    """Merge a new audits extract into the audits table: per audit_id the
-    row with the greatest updated_date wins, the extract on equal dates.
-    Merging the same extract again changes nothing."""
-    cols = MERGED_AUDIT_COLUMNS
-    tagged = (existing.select(*cols).withColumn("__new", F.lit(0))
-              .unionByName(extract.select(*cols).withColumn("__new", F.lit(1))))
-    order = [F.col("updated_date"), F.col("__new")] + [F.col(c) for c in cols[1:-1]]
-    return latest_per_key(tagged, "audit_id", order, cols[1:]).select(*cols)
+def latest_audits(audits: DataFrame) -> DataFrame:
+    """The most recently updated row of every audit; of different rows with
+    one date, the greatest by the other columns."""
+    others = MERGED_AUDIT_COLUMNS[1:]
+    return latest_per_key(audits, "audit_id", [F.col("updated_date"), *[F.col(c) for c in others[:-1]]], others)
+
+
+def merge_audits(table: KeyedTable, extract: DataFrame) -> DataFrame:
+    """Merge a new audits extract into the audits table in place: per audit
+    the row with the greatest updated_date wins (none is the lowest), the
+    extract on equal dates. Merging the same extract again changes nothing.
+    Returns what changed, as ``KeyedTable.merge`` does."""
+    def not_older(old: Column, new: Column) -> Column:
+        return F.coalesce(new["updated_date"] >= old["updated_date"], old["updated_date"].isNull())
+
+    return table.merge(latest_audits(extract), not_older)

@@ -4,8 +4,9 @@ previous one wrote."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from auditlake.plans.bronze import bronze_ingest
 from auditlake.plans.gold import gold_amber_findings, gold_entity_risk_evolution
@@ -63,9 +64,26 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake: Lake, batch_id: str |
                  load_ts: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
     """Land the extracts, rebuild silver with its quarantine and gold, and return the entity
     risk evolution table. One reporting date serves the whole run."""
-    as_of = as_of or dt.date.today()
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     bronze_ingest(spark, raw_dir, lake, batch_id, load_ts)
     bronze = read_bronze(spark, lake)
     silver = build_silver(bronze, lake, as_of)
     build_finding_rejects(bronze["findings"], lake)
     return build_gold(silver, lake, as_of)["entity_risk_evolution"]
+
+
+def published_tables(lake: Lake) -> dict[str, str]:
+    """Catalog name of every silver and gold table that ``full_refresh``
+    publishes, by layer and table."""
+    tables = [("silver", s) for s in SOURCES] + [("gold", "amber_findings"), ("gold", "entity_risk_evolution")]
+    return {f"{layer}_{name}": lake.table(layer, name) for layer, name in tables}
+
+
+def published_table_sizes(reader: SparkSession, lakes: dict[str, Lake]) -> DataFrame:
+    """Rows and columns of the published tables of each named lake, as
+    ``reader`` finds them by name alone."""
+    sizes = [reader.table(name).agg(F.count(F.lit(1)).alias("table_rows")).select(
+                 F.lit(label).alias("lake"), F.lit(table).alias("table_name"), "table_rows",
+                 F.lit(len(reader.table(name).columns)).cast("long").alias("table_columns"))
+             for label, lake in lakes.items() for table, name in published_tables(lake).items()]
+    return reduce(DataFrame.unionByName, sizes)

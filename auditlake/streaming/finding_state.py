@@ -11,7 +11,8 @@ folder of its own, so a replayed batch rewrites just that folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -48,18 +49,25 @@ def finding_last_changes(stream: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("long").alias("applied_changes")))
 
 
-def _run(spark: SparkSession, source: str, checkpoint: str, files_per_trigger: int | None,
-         write: Callable[[DataFrame, int], None]) -> None:
-    """Hand the touched findings of every available delivery to ``write`` and stop."""
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started within keep their state on disk, not in memory."""
     before = spark.conf.get(STATE_STORE, None)
     spark.conf.set(STATE_STORE, DISK_STORE)
     try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
+def _run(spark: SparkSession, source: str, checkpoint: str, files_per_trigger: int | None,
+         write: Callable[[DataFrame, int], None]) -> None:
+    """Hand the touched findings of every available delivery to ``write`` and stop."""
+    with state_on_disk(spark):
         updates = finding_last_changes(change_stream(spark, source, files_per_trigger))
         query = (updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                  .outputMode("update").trigger(availableNow=True).start())
         query.awaitTermination()
-    finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
 
 def _complete(spark: SparkSession, table: str, kind: str) -> list[int]:

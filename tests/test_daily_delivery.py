@@ -89,7 +89,7 @@ NEW = {
 
 def test_delivery_touches_only_its_entities(spark, workdir):
     lake, whole = Lake(f"{workdir}/daily"), Lake(f"{workdir}/whole")
-    delivery.first_load(tables(spark, OLD), lake, "2026-12-31", buckets=64)
+    delivery.first_load(tables(spark, OLD), lake, "2026-12-31", buckets=16)
     files = delivery.risk_table(lake).files(spark)
     got = {r.entity_id: r for r in delivery.take_in(tables(spark, NEW), lake, "2026-12-31").collect()}
     assert {e: r.change for e, r in got.items()} == {"E1": "changed", "E2": "changed", "E3": "changed", "E4": "same", "E5": "same", "E6": "new"}
