@@ -67,13 +67,17 @@ def kpi_summary(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum("open_findings_count"), F.lit(0)).cast("long").alias("open_findings"))
 
 
-def risk_report_ranking(gold: DataFrame) -> DataFrame:
-    """Entities ordered by 3-month change, most improved first, NULLs last,
-    ties by the entity columns; ``position`` runs 1..N."""
+def in_chart_order(gold: DataFrame, position: str) -> DataFrame:
+    """Number entities 1..N by 3-month change, most improved first, NULLs
+    last, ties by the entity columns."""
     order = [F.asc_nulls_last("risk_score_change_3m")] + [F.asc_nulls_last(c) for c in ENTITY_COLUMNS]
+    return global_position(gold, order, position)
+
+
+def risk_report_ranking(gold: DataFrame) -> DataFrame:
+    """Entities with their ``position`` in the chart."""
     picked = gold.select(*ENTITY_COLUMNS, "risk_score_change_3m", "risk_trend_direction")
-    ranked = global_position(picked, order)
-    return ranked.select("position", *ENTITY_COLUMNS, "risk_score_change_3m", "risk_trend_direction")
+    return in_chart_order(picked, "position").select("position", *picked.columns)
 
 
 def entity_risk_rollup(gold: DataFrame) -> DataFrame:
@@ -107,11 +111,12 @@ def risk_heatmap_unit_region(gold: DataFrame) -> DataFrame:
 def risk_report(gold: DataFrame, business_units: Sequence[str] = (),
                 regions: Sequence[str] = ()) -> dict[str, DataFrame]:
     """All data behind the dashboard page for one selection: the filter
-    options, the totals, the ranking and the filtered detail rows."""
-    selected = facet_filter(gold, business_units, regions)
+    options, the totals, the chart's rows with their ``chart_position`` and
+    the filtered detail rows with the same."""
+    detail = in_chart_order(facet_filter(gold, business_units, regions), "chart_position")
     return {
         "facets": risk_report_facets(gold),
-        "kpis": kpi_summary(selected),
-        "ranking": risk_report_ranking(selected),
-        "detail": selected,
+        "kpis": kpi_summary(detail),
+        "ranking": detail.select("chart_position", *ENTITY_COLUMNS, "risk_score_change_3m", "risk_trend_direction"),
+        "detail": detail,
     }
