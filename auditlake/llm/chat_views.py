@@ -31,7 +31,7 @@ def perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFr
     rendered dialogue) and ``learned``: start and length, in characters of
     ``text``, of everything the assistant says with its end mark. Messages
     follow ``turn``, then speaker and text; those without a turn come first.
-    Exact repeated rows count once. A NULL or blank speaker is ``unknown``, a
+    Rows that repeat are messages said again and all stay. A NULL or blank speaker is ``unknown``, a
     NULL text is empty, and marks within a text are broken up so that they end
     nothing. A message without ``conv_id`` is a dialogue of its own. A
     conversation in which only narrators speak gives no row.
@@ -44,7 +44,7 @@ def perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFr
     content = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
     dialogue = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")),
                           F.concat(F.lit("?"), F.xxhash64("turn", "role", "text").cast("string")))
-    said = turns.select("conv_id", dialogue.alias("dialogue"), "turn", speaker.alias("speaker"), content.alias("content")).distinct()
+    said = turns.select("conv_id", dialogue.alias("dialogue"), "turn", speaker.alias("speaker"), content.alias("content"))
     placed = global_position(said, [F.col(c) for c in ("dialogue", "turn", "speaker", "content")], "place")
     message, narrated = F.struct("place", "speaker", "content"), F.col("speaker").isin(*NARRATORS)
     starts = placed.groupBy("dialogue").agg(F.min("place").alias("start"), F.min(F.when(narrated, message)).alias("scene"))

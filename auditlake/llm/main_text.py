@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +37,14 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice notices pager pagination popup promo promoted promotion related replies respond "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split())
 
+# Words that only say what kind of box an element is. Within an article, a name
+# marks furniture by itself only where it has no other word: "comment-list"
+# does, "share-price" may be about shares.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body box btn button buttons card cards container content form group icon icons inner "
+    "item items link links list main module outer panel post posts row section slot small stories story text title top "
+    "bottom left right unit wrap wrapper".split())
+
 # Elements that start and end a block of text; others flow within one.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -67,16 +76,19 @@ BLOCK_EDGE = object()
 
 class Element:
     __slots__ = ("tag", "parts", "parent", "chars", "link_chars", "tags", "link_tags", "density", "density_sum", "dropped",
-                 "furniture", "plain", "inside", "marks")
+                 "furniture", "plain", "whole", "inside", "marks", "in_article", "endable")
 
-    def __init__(self, tag: str, parent: "Element | None", dropped: bool = False, furniture: bool = False) -> None:
+    def __init__(self, tag: str, parent: "Element | None", dropped: bool = False, furniture: float = 0.0) -> None:
         self.tag, self.parent, self.dropped, self.furniture = tag, parent, dropped, furniture
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
+        # The next element upwards that a start tag may end.
+        self.endable = self if tag in ENDED_BY else None if tag in SCOPES or parent is None else parent.endable
         self.parts: list = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
-        # For drop_furniture: characters outside links, tags of TITLES below,
-        # and number of MARKS below that are in no further furniture.
-        self.plain, self.inside, self.marks = 0, frozenset(), 0
+        # For drop_furniture: characters outside links and all, tags of TITLES
+        # below, and number of MARKS below that are in no further furniture.
+        self.plain, self.whole, self.inside, self.marks = 0, 0, frozenset(), 0
 
 
 def is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
@@ -85,19 +97,24 @@ def is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
                for name, value in attrs)
 
 
-def is_furniture(tag: str, attrs: list[tuple[str, str | None]], within_article: bool) -> bool:
-    """Whether an element looks like page furniture by its tag or by the words
-    of its class, id and role. A header inside the article holds its title and stays."""
+def furniture_level(tag: str, attrs: list[tuple[str, str | None]], within_article: bool) -> float:
+    """How surely an element is page furniture by its tag or by the words of
+    its class, id and role: 1 surely, 0.5 only if its text is mostly links, 0
+    not. A header inside the article holds its title and stays."""
     if tag in FURNITURE or tag == "header" and not within_article:
-        return True
+        return 1.0
     if tag in ("html", "body", "article", "main"):
-        return False
+        return 0.0
+    level = 0.0
     for name, value in attrs:
         if name in ("class", "id", "role") and value:
-            split = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value)
-            if FURNITURE_WORDS & set(re.findall(r"[a-z]+", split.lower())):
-                return True
-    return False
+            for own in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower().split():
+                words = set(re.findall(r"[a-z]+", own))
+                if words & FURNITURE_WORDS:
+                    if not within_article or words <= FURNITURE_WORDS | LAYOUT_WORDS:
+                        return 1.0
+                    level = 0.5
+    return level
 
 
 class TreeBuilder(HTMLParser):
@@ -108,40 +125,45 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
         self.elements = [self.root]
+        # Open elements by tag, so that a stray end tag costs no search.
+        self.open = Counter(["html"])
+
+    def _leave(self, node: Element) -> None:
+        """Close an element and all that is open within it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and any(x.tag == tag for x in self.elements[:3]):
             return
-        node = self.at
+        node = self.at.endable
         while node is not None:
-            if tag in ENDED_BY.get(node.tag, ()):
-                self.at = node.parent or self.root
-                break
-            if node.tag in SCOPES:
-                break
-            node = node.parent
+            ended = tag in ENDED_BY[node.tag]
+            if ended:
+                self._leave(node)
+            node = node.parent.endable if ended or node.tag not in SCOPES else None
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.at.parts.append(" " if tag == "br" else BLOCK_EDGE)
             return
-        article = self.at
-        while article is not None and article.tag not in ("article", "main"):
-            article = article.parent
         hidden = tag in TEXTLESS or tag not in ("html", "body", "article", "main") and is_hidden(attrs)
-        child = Element(tag, self.at, self.at.dropped or hidden, is_furniture(tag, attrs, article is not None))
+        child = Element(tag, self.at, self.at.dropped or hidden, furniture_level(tag, attrs, self.at.in_article))
         self.at.parts.append(child)
         self.elements.append(child)
+        self.open[tag] += 1
         self.at = child
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag] or tag in ("html", "body"):
+            return
         node = self.at
-        while node is not None and node.tag != tag:
+        while node.tag != tag:
             node = node.parent
-        if node is not None and node is not self.root and tag != "body":
-            self.at = node.parent
+        self._leave(node)
 
     def handle_data(self, data: str) -> None:
         if not self.at.dropped:
@@ -159,13 +181,17 @@ def drop_furniture(elements: list[Element]) -> None:
     for e in reversed(elements):
         if e.dropped:
             continue
-        e.plain = 0 if e.tag == "a" else e.plain + sum(len(x.strip()) for x in e.parts if isinstance(x, str))
+        own = sum(len(x.strip()) for x in e.parts if isinstance(x, str))
+        e.whole += own
+        e.plain = 0 if e.tag == "a" else e.plain + own
         if e.tag in TITLES:
             e.inside |= {e.tag}
         e.marks += e.tag in MARKS
         if e.parent is not None:
             e.parent.plain += e.plain
+            e.parent.whole += e.whole
             e.parent.inside |= e.inside
+            e.furniture = e.furniture == 1 or e.furniture > 0 and e.whole > 2 * e.plain
             e.parent.marks += 0 if e.furniture else e.marks
     page, marks = elements[0].plain, elements[0].marks
     for e in elements[1:]:
@@ -255,12 +281,21 @@ def block_texts(top: Element) -> Iterator[str]:
         yield text
 
 
+def without_loose_ends(html: str) -> str:
+    """Turn what only looks like the beginning of a comment or tag into text:
+    a parser would search the rest of the page for the end of each."""
+    end = html.rfind("-->") + 1
+    html = html[:end] + html[end:].replace("<!--", "")
+    end = html.rfind(">") + 1
+    return html[:end] + html[end:].replace("<", "&lt;")
+
+
 def extract(html: str | None) -> str:
     """Main text of one page; empty for NULL, empty or textless pages."""
     if not html:
         return ""
     builder = TreeBuilder()
-    builder.feed(html)
+    builder.feed(without_loose_ends(html))
     builder.close()
     drop_furniture(builder.elements)
     measure(builder.elements)

@@ -27,6 +27,9 @@ from auditlake.sources.lake import checkpoint_root, scratch_root
 # Labelled documents the model is fitted on at most.
 SAMPLE_DOCUMENTS = 6_000
 
+# Of each label at least so many are taken, or all, however rare the label is.
+LEAST_OF_LABEL = 300
+
 # Beginnings of these lengths count as terms beside whole words.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
@@ -123,7 +126,7 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "to
     """Fit a model on documents labelled 1 (toxic) or 0.
 
     About ``sample_documents`` rows are taken by a hash of their text, all of
-    them when there are fewer. The features of each part of the sample come
+    them when there are fewer, and at least ``LEAST_OF_LABEL`` of each label. The features of each part of the sample come
     from the lexicon of the other parts, so the trees learn what hits are
     worth in unseen texts; the isotonic fit uses one part that they were not
     grown on. Rows with a NULL text or label teach nothing.
@@ -132,8 +135,14 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "to
     checkpoint_root(spark)
     known = (labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
              .where("text IS NOT NULL AND toxic IN (0, 1)"))
-    share = min(1.0, sample_documents / max(known.count(), 1))
-    sample = (known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    of_label = dict(known.groupBy("toxic").count().collect())
+    share = sample_documents / max(sum(of_label.values()), 1)
+    taken = F.lit(0.0)
+    for label, n in of_label.items():
+        taken = F.when(F.col("toxic") == label, F.lit(max(share, LEAST_OF_LABEL / n))).otherwise(taken)
+    # The hash of a text as a number from 0 to 1.
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
+    sample = (known.where(place < taken)
               .withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))).checkpoint())
     per_fold = [F.count_if((F.col("fold") == f) & (F.col("toxic") == t)).alias(f"{name}{f}")
                 for f in range(FOLDS) for t, name in ((1, "toxic"), (0, "clean"))]

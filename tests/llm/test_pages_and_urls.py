@@ -1,3 +1,5 @@
+import time
+
 from auditlake.llm.main_text import extract, main_text
 from auditlake.llm.url_filter import judged_urls
 
@@ -27,6 +29,26 @@ def test_linked_names_in_article_stay_and_long_comments_go():
     assert extract(page) == extract(PAGE).replace("Third.", "Name 0\nName 1\nName 2\nName 3\nThird.")
 
 
+def test_article_parts_with_names_like_furniture_stay():
+    # Made-up parts of an article; the last two are furniture by name or by their links.
+    parts = ['<div class="share-price">Shares rose to 12 today.</div>', '<p class="search-method">Three registers were searched.</p>',
+             '<section id="related-work"><p>Others described earlier work.</p></section>',
+             '<div class="comment-list"><p>First! I agree.</p></div>', '<div class="related-reading-now"><a href=x>One more story</a></div>']
+    text = "<p>" + "A sentence of the article with several words. " * 9 + "</p>"
+    got = extract(f"<nav><a href=/>Home</a></nav><article><h1>Title</h1>{text}{''.join(parts)}{text}</article>")
+    assert got.split("\n")[2:-1] == ["Shares rose to 12 today.", "Three registers were searched.", "Others described earlier work."]
+
+
+def test_broken_pages_take_time_in_proportion():
+    def seconds(page):
+        start = time.process_time()
+        assert "text" in extract("<p>text</p>" + page)
+        return time.process_time() - start
+
+    for piece in ("<span>", "<a ", "<!-- > ", "<li><p>", "<span></b>", "</"):
+        assert seconds(piece * 16_000) < 12 * seconds(piece * 4_000) + 0.5
+
+
 def test_odd_pages():
     assert [extract(x) for x in (None, "", " ", "plain", "<p>a<p>b", "</div></p>", "<b><i>x")] == ["", "", "", "plain", "a\nb", "", "x"]
     assert extract("<div>" * 3000 + "deep") == "deep"

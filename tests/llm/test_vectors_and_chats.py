@@ -71,7 +71,7 @@ def test_every_participant_becomes_the_assistant(spark):
     assert set(got) == {(1, "ann"), (1, "bob"), (1, "cy"), (3, "unknown"), (None, "ann"), (None, "bob")}
     ann = got[1, "ann"]
     assert [(m.role, m.name) for m in ann.messages] == [
-        ("system", None), ("assistant", None), ("user", "bob"), ("user", "cy"), ("assistant", None)]
+        ("system", None), ("assistant", None), ("user", "bob"), ("user", "cy"), ("assistant", None), ("assistant", None)]
     for r in got.values():
         said = [r.text[s.start:s.start + s.length] for s in r.learned]
         assert said == [m.content + "<|im_end|>" for m in r.messages if m.role == "assistant"]
