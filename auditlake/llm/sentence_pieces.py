@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from operator import add
 
@@ -24,7 +25,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 SPACE = "▁"
 
 # Words remembered by a task before it starts afresh, and the longest of them.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 64
 
 # Characters of the texts that a task encodes at once, beyond the first text.
@@ -53,7 +54,7 @@ class PieceEncoder:
         self.bytes = [i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE]
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*", re.DOTALL)
-        self.known: dict[str, tuple[list[int], str]] = {}
+        self.known: dict[str, tuple[tuple[int, ...], str]] = {}
         self.corrected: set[str] = set()
 
     def merged(self, word: str) -> list[int]:
@@ -98,7 +99,7 @@ class PieceEncoder:
             if found[i] != expected[i] and word != SPACE:
                 self.corrected.add(word)
                 found[i] = expected[i]
-        self.known.update(zip(new, zip(found, self.library.decode(found, num_threads=1))))
+        self.known.update(zip(new, zip(map(tuple, found), self.library.decode(found, num_threads=1))))
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, bool]]:
         """Ids of each text, the text that they decode to, and whether the
@@ -116,6 +117,12 @@ class PieceEncoder:
             self.known.clear()
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: bytes) -> PieceEncoder:
+    """The encoder of a model, kept with its words for a worker's next tasks."""
+    return PieceEncoder(model)
+
+
 def portions(texts: list[str], characters: int = CHARACTERS_AT_ONCE) -> Iterator[list[str]]:
     """The texts in lists that end once they hold so many characters."""
     first = size = 0
@@ -132,7 +139,7 @@ def encoded(text: str | Column, model: bytes) -> Column:
     ``corrected``. ``model`` is the content of a model file. A NULL text is
     empty; an empty text has no ids. No ids for begin or end are added."""
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model)
+        encoder = encoder_of(model)
         for batch in batches:
             for texts in portions(batch.tolist()):
                 yield pd.DataFrame(list(encoder(texts)), columns=["ids", "decoded", "corrected"])
