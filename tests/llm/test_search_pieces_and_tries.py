@@ -5,6 +5,7 @@ import random
 import re
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -74,6 +75,14 @@ def test_pieces_equal_the_library(spark, data_dir, model):
     assert all(got[i].ids == x and got[i].decoded == library.decode(x) for i, x in enumerate(expected[-15:]))
 
 
+def test_words_encoded_together_equal_those_encoded_alone(model):
+    rng, encoder = random.Random(3), PieceEncoder(model)
+    words = ["▁" + "".join(rng.choices("aehinorst.é日😀▁\n", k=rng.randrange(40))) for _ in range(3000)]
+    together = [np.frombuffer(ids, np.int32).tolist() for ids in encoder.merged_together(words)]
+    assert together == [encoder.merged(w) for w in words]
+    assert encoder.merged_together([]) == []
+
+
 def test_nodes_grow_and_split():
     tree = RadixTree()
     keys = [bytes([a, b, 7, b]) for a in (1, 2) for b in range(256)] + [bytes([1]), bytes([1, 3, 7])]
