@@ -10,6 +10,8 @@ Only column functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from auditlake.sources.lake import checkpoint_root, scratch_root
@@ -19,6 +21,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Words taken from a source at most, as a multiple of its size.
 MOST_REPEATS = 3
 
+# A cut leaves words missing where the next document is too long. Each further
+# cut passes over the documents that are longer than the missing words.
+FURTHER_CUTS = 3
+
 # Source weights in the order of their names, repeated.
 WEIGHTS = (1, 2, 3)
 
@@ -57,9 +63,9 @@ def mixed(docs: DataFrame, preference: Column | None = None, seed: int = 5) -> D
 
     A document is taken ``copies`` times. ``preference`` holds odds above 0
     that raise a document's chance among those of its source; the default
-    prefers none. After the cut, the one document closest in size to the
-    words still missing is added when that brings the source nearer to its
-    target. The random numbers come from the id and text, so reruns agree;
+    prefers none. Where the document after the cut is too long, the order may
+    be followed further for documents that fit into the missing words; last, the one document closest in size to what is still missing is added
+    when that brings the source nearer to its target. The random numbers come from the id and text, so reruns agree;
     exact repeated rows share one number and are taken together. A source of
     NULL is a source like any other, a NULL or blank text has size 0 and is
     taken as often as its whole source at least.
@@ -76,7 +82,7 @@ def mixed(docs: DataFrame, preference: Column | None = None, seed: int = 5) -> D
     cuts = docs.sparkSession.read.parquet(folder)
     out = (kept.withColumns({"size": text_size("text"), "__place": place})
            .join(cuts.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")), "left"))
-    chosen = (F.col("__place") <= F.col("__cut")) | (F.col("__place") == F.col("__extra"))
+    chosen = _within(F.col("__cuts"), F.col("__place"), F.col("size")) | (F.col("__place") == F.col("__extra"))
     return (out.withColumn("copies", (F.col("__whole") + F.coalesce(chosen, F.lit(False)).cast("int")).cast("int"))
             .select(*kept.columns, *added))
 
@@ -89,40 +95,68 @@ def _place(preference: Column | None, seed: int) -> Column:
     return odds / (1 + odds)
 
 
-def source_cuts(measured: DataFrame) -> DataFrame:
-    """Per source: size, target, whole copies of everything, the last place
-    that is taken and the place of the one document added after it.
+def _within(cuts: Column, place: Column, size: Column) -> Column:
+    """Whether a document lies before a cut that is open to its size."""
+    return F.exists(cuts, lambda c: (place <= c["place"]) & (size <= c["most"]))
 
-    The order is cut into about as many ranges as the square root of the
-    number of documents. Their sums give the range that holds the cut, and
-    only the documents in it are put in order, so neither a source's ranges
-    nor the documents of one range become many.
-    """
+
+def source_cuts(measured: DataFrame) -> DataFrame:
+    """Per source: size, target, whole copies of everything, the cuts (last
+    place taken, for documents of at most so many words) and the place of the
+    one document added after them. Of the first cut and those after it, as
+    many are used as bring the source nearest to its target."""
     ranges = max(16, round(measured.count() ** 0.5))
     binned = measured.withColumn("bin", F.floor(F.col("place") * ranges))
-    sums = binned.groupBy("source", "bin").agg(F.sum("size").alias("words"))
-    sizes = sums.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sizes = binned.groupBy("source").agg(F.sum("size").alias("source_size"))
     # What is left to take after whole copies of the source.
     wanted = (source_targets(sizes)
               .withColumn("__whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int"))
               .withColumn("rest", F.col("target") - F.col("__whole") * F.col("source_size"))
-              .withColumnRenamed("source", "s"))
-    in_order = Window.partitionBy("source").orderBy("bin")
-    reached = (sums.withColumn("upto", F.sum("words").over(in_order)).join(wanted, F.col("source").eqNullSafe(F.col("s")))
-               .where(F.col("upto") - F.col("words") <= F.col("rest"))
-               .groupBy("s").agg(F.max(F.struct("bin", (F.col("upto") - F.col("words")).alias("before"), "rest")).alias("at"))
-               .select("s", "at.*").withColumnRenamed("bin", "cut_bin"))
-    within = Window.partitionBy("s").orderBy("place")
-    last = (binned.join(reached, F.col("source").eqNullSafe(F.col("s")) & (F.col("bin") == F.col("cut_bin")))
-            .withColumn("taken", F.col("before") + F.sum("size").over(within))
-            .groupBy("s").agg(F.max(F.when(F.col("taken") <= F.col("rest"), F.struct("place", "taken"))).alias("cut"),
-                              F.first("before").alias("before"), F.first("rest").alias("rest"), F.first("cut_bin").alias("cut_bin"))
-            .select("s", F.coalesce("cut.place", F.col("cut_bin") / ranges).alias("__cut"),
-                    (F.col("rest") - F.coalesce("cut.taken", "before")).alias("missing")))
-    left_over = (binned.join(last, F.col("source").eqNullSafe(F.col("s")) & (F.col("place") > F.col("__cut")))
-                 .where(F.abs(F.col("missing") - F.col("size")) < F.col("missing"))
-                 .groupBy("s").agg(F.min_by("place", F.struct(F.abs(F.col("missing") - F.col("size")), F.col("place"))).alias("__extra")))
-    found = last.select("s", "__cut").join(left_over.withColumnRenamed("s", "e"), F.col("s").eqNullSafe(F.col("e")), "left")
-    return (wanted.withColumnRenamed("s", "source").select("source", "source_size", "target", "__whole")
-            .join(found, F.col("source").eqNullSafe(F.col("s")), "left")
-            .select("source", "source_size", "target", "__whole", "__cut", "__extra"))
+              .withColumnRenamed("source", "s").checkpoint())
+    no_cut = F.array().cast("array<struct<place:double,most:double>>")
+    state = wanted.select("s", "rest", F.lit(float("inf")).alias("most"), no_cut.alias("__cuts"))
+    states = []
+    for k in range(1 + FURTHER_CUTS):
+        state = _next_cut(binned, state, ranges).checkpoint()
+        states.append(state.withColumn("k", F.lit(k)))
+    tried = reduce(DataFrame.unionByName, states)
+    off = F.abs(F.col("rest") - F.col("size"))
+    extra = (binned.join(tried, F.col("source").eqNullSafe(F.col("s")))
+             .where(~_within(F.col("__cuts"), F.col("place"), F.col("size")) & (off < F.col("rest")))
+             .groupBy(F.col("s").alias("e"), F.col("k").alias("l")).agg(F.min(F.struct(off.alias("off"), "place")).alias("extra")))
+    found = (tried.join(extra, F.col("s").eqNullSafe(F.col("e")) & (F.col("k") == F.col("l")), "left").groupBy("s")
+             .agg(F.min_by(F.struct("__cuts", F.col("extra.place").alias("__extra")),
+                           F.struct(F.coalesce("extra.off", "rest"), "k")).alias("best")).select("s", "best.*"))
+    return (wanted.withColumnRenamed("s", "source").join(found, F.col("source").eqNullSafe(F.col("s")), "left")
+            .select("source", "source_size", "target", "__whole", "__cuts", "__extra"))
+
+
+def _next_cut(binned: DataFrame, state: DataFrame, ranges: int) -> DataFrame:
+    """Follow each source's order past its earlier cuts, over documents of at
+    most ``most`` words, until the next one exceeds ``rest``.
+
+    The order is cut into about as many ranges as the square root of the
+    number of documents. Their sums give the range that holds the cut, and
+    only the documents in it are put in order, so neither a source's ranges
+    nor the documents of one range become many.
+    """
+    open_to = (binned.join(state, F.col("source").eqNullSafe(F.col("s")))
+               .where((F.col("size") <= F.col("most")) & ~_within(F.col("__cuts"), F.col("place"), F.col("size")))
+               .select("s", "bin", "place", "size"))
+    sums = open_to.groupBy("s", "bin").agg(F.sum("size").alias("words"))
+    before = F.col("upto") - F.col("words")
+    reached = (sums.withColumn("upto", F.sum("words").over(Window.partitionBy("s").orderBy("bin")))
+               .join(state.select(F.col("s").alias("t"), "rest"), F.col("s").eqNullSafe(F.col("t"))).where(before <= F.col("rest"))
+               .groupBy("t").agg(F.max(F.struct("bin", before.alias("before"), "rest")).alias("at")).select("t", "at.*"))
+    taken = F.col("before") + F.sum("size").over(Window.partitionBy("t").orderBy("place"))
+    last = (open_to.join(reached.withColumnRenamed("bin", "cut_bin"), F.col("s").eqNullSafe(F.col("t")) & (F.col("bin") == F.col("cut_bin")))
+            .withColumn("taken", taken)
+            .groupBy("t").agg(F.max(F.when(F.col("taken") <= F.col("rest"), F.struct("place", "taken"))).alias("cut"),
+                              F.first("before").alias("before"), F.first("cut_bin").alias("cut_bin"))
+            .select("t", F.coalesce("cut.place", F.col("cut_bin") / ranges).alias("place"),
+                    F.coalesce("cut.taken", "before").alias("taken")))
+    rest = F.col("rest") - F.coalesce("taken", F.lit(0))
+    cut = F.when(F.col("place").isNotNull(), F.array(F.struct("place", "most")))
+    return (state.join(last, F.col("s").eqNullSafe(F.col("t")), "left")
+            .select("s", rest.alias("rest"), rest.alias("most"),
+                    F.concat("__cuts", F.coalesce(cut, F.array().cast("array<struct<place:double,most:double>>"))).alias("__cuts")))

@@ -132,6 +132,14 @@ def test_mixture_reaches_targets(spark):
     assert mixed(df.limit(0)).count() == 0
 
 
+def test_a_very_long_document_leaves_no_gap(spark):
+    # One document holds half of its source; the source gives about a third or two thirds of its words.
+    rows = [(i, "w " * (2000 if i % 201 == 0 else 10), "abc"[i // 201]) for i in range(603)]
+    out = mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in out.groupBy("source").agg(F.max("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        assert abs(r.taken - r.target) <= 10
+
+
 # Made-up insults for the test: one word, and one beginning with many endings.
 def test_toxicity_learns_words_and_beginnings(spark):
     rng = random.Random(4)
