@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlake.plans import changes, quality
+from auditlake.plans import changes, quality, restatement
 from auditlake.sources import parquet_sink, raw_table, scratch_root
 
 # Words looked up by the default text search.
@@ -99,3 +99,8 @@ def finding_time_to_close(spark: SparkSession, base_dir: str) -> DataFrame:
 def due_date_extensions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Findings whose due date the change feed moved later, with the days added."""
     return changes.due_date_extensions(_feed(spark, base_dir))
+
+
+def restated_month_ends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-end finding figures as reported at the time and as known now."""
+    return restatement.restated_month_ends(_feed(spark, base_dir))
