@@ -6,14 +6,19 @@ work is done by the plans it calls.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlake.plans import changes, quality, restatement
+from auditlake.plans import changes, pseudonyms, quality, restatement
 from auditlake.sources import parquet_sink, raw_table, scratch_root
 
 # Words looked up by the default text search.
 DEFAULT_TERMS = ["segregation", "duties"]
 
+# Session setting with the secret text that pseudonyms are made with.
+PSEUDONYM_SECRET = "spark.auditlake.pseudonym.secret"
+
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_table(spark, base_dir, "finding_updates")
@@ -104,3 +109,18 @@ def due_date_extensions(spark: SparkSession, base_dir: str) -> DataFrame:
 def restated_month_ends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-end finding figures as reported at the time and as known now."""
     return restatement.restated_month_ends(_feed(spark, base_dir))
+
+
+def pseudonymised_lake(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """Copies of the seven tables with pseudonyms for people's names, and the
+    list of people, which is returned.
+
+    Without ``secret`` the session's setting ``PSEUDONYM_SECRET`` is used. Where
+    that is unset too, a random one is set for the rest of the session, so that
+    later sessions give other pseudonyms."""
+    secret = secret or spark.conf.get(PSEUDONYM_SECRET, None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set(PSEUDONYM_SECRET, secret)
+    tables = quality.read_raw(spark, base_dir, quality.PROFILED_TABLES)
+    return pseudonyms.pseudonymised_lake(tables, f"{scratch_root(spark)}/copies", f"{scratch_root(spark)}/people", secret)

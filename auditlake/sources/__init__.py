@@ -1,10 +1,10 @@
 """Scans, sinks and lineage for extract files and lake tables."""
 
 from auditlake.sources.files import (
-    csv_sink, parquet_scan, parquet_sink, materialize_table, table_scan,
+    CSV_OPTIONS, csv_sink, parquet_scan, parquet_sink, materialize_table, table_scan,
     append_rows, path_exists,
 )
-from auditlake.sources.csv_extracts import csv_scan, numbered_csv
+from auditlake.sources.csv_extracts import csv_records, csv_scan, numbered_csv, parsed_records
 from auditlake.sources.column_types import with_fitting_types
 from auditlake.sources.concurrent import run_concurrently
 from auditlake.sources.keyed_table import KeyedTable
@@ -12,7 +12,7 @@ from auditlake.sources.lineage import stamp_lineage, source_row_number
 from auditlake.sources.lake import Lake, checkpoint_root, raw_table, scratch_root
 
 __all__ = [
-    "csv_scan", "numbered_csv", "csv_sink", "parquet_scan", "parquet_sink", "materialize_table",
+    "CSV_OPTIONS", "csv_records", "parsed_records", "csv_scan", "numbered_csv", "csv_sink", "parquet_scan", "parquet_sink", "materialize_table",
     "table_scan", "append_rows", "path_exists", "stamp_lineage",
     "source_row_number", "with_fitting_types", "run_concurrently", "KeyedTable", "Lake", "checkpoint_root", "raw_table", "scratch_root",
 ]

@@ -54,6 +54,13 @@ class Lake:
     def ingest_log(self) -> str:
         return f"{self.root}/bronze/ingest_log"
 
+    @property
+    def gate_log(self) -> str:
+        return f"{self.root}/bronze/gate_log"
+
+    def quarantine(self, name: str) -> str:
+        return f"{self.root}/quarantine/{name}"
+
     def silver(self, name: str) -> str:
         return f"{self.root}/silver/{name}"
 
