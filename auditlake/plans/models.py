@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from auditlake.functions import reporting_date, word_tokens
 from auditlake.operators.similarity import finding_text
+from auditlake.sources.files import parquet_scan, parquet_sink
 from auditlake.sources.lake import scratch_root
 
 SEVERITIES = ["Critical", "High", "Medium", "Low"]
@@ -177,6 +178,8 @@ def overdue_likelihood_model(latest: DataFrame, audits: DataFrame, entities: Dat
     logistic regression is learned from closed findings with both dates
     (late = closed after due) on severity, RAG, the audit's type, the
     entity's business unit and region, and the planned days to the due date.
+    These are joined once and kept in the checkpoint folder, since learning
+    reads them many times.
     Returns the scores (finding_id, overdue_probability, already_overdue) and
     how well the model ranks held-out closed findings: the area under its ROC
     curve, 0.5 for a ranking by chance.
@@ -192,6 +195,9 @@ def overdue_likelihood_model(latest: DataFrame, audits: DataFrame, entities: Dat
                     *[F.coalesce(F.col(c), F.lit("Unknown")).alias(c)
                       for c in ("audit_type", "business_unit", "region")],
                     F.coalesce(F.datediff("due_date", "opened_date"), F.lit(0)).cast("double").alias("__planned")))
+    features = f"{scratch_root(latest.sparkSession)}/features"
+    parquet_sink(base, features)
+    base = parquet_scan(latest.sparkSession, features)
     cats = ["finding_severity", "finding_rag_status", "audit_type", "business_unit", "region"]
 
     def pipeline():
