@@ -23,7 +23,7 @@ def source_row_number(df: DataFrame, name: str = "_source_row_num") -> tuple[Dat
     and ``monotonically_increasing_id`` grows by one per row. A first pass
     counts the rows of every split; a running total over that small split
     table (one row per file split, not per data row) gives each split's
-    offset, which is joined back. Files are taken in path order, so a folder
+    offset, which every task gets a copy of, so no data row moves. Files are taken in path order, so a folder
     of part files numbers like the single file it was cut from.
 
     Returns the numbered frame and the split table (file, block, rows); the
@@ -39,7 +39,7 @@ def source_row_number(df: DataFrame, name: str = "_source_row_num") -> tuple[Dat
         F.count(F.lit(1)).alias("__rows"), F.min("__mid").alias("__first"))
     before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
-    numbered = (base.join(offsets.select("__file", "__block", "__first", "__offset"), ["__file", "__block"])
+    numbered = (base.join(F.broadcast(offsets.select("__file", "__block", "__first", "__offset")), ["__file", "__block"])
                 .withColumn(name, F.col("__offset") + F.col("__mid") - F.col("__first") + 1)
                 .drop("__file", "__block", "__mid", "__first", "__offset"))
     return numbered, splits.select(F.col("__file").alias("file"), F.col("__block").alias("block"),

@@ -1,12 +1,32 @@
 """Steps over whole tables leave wide rows where they were read."""
 
+import pytest
+
 from auditlake.plans.models import overdue_likelihood_model
+from auditlake.sources import source_row_number
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture()
+def no_small_tables(spark):
+    """Tables count as too large to be copied to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_row_numbers_do_not_move_rows(spark, workdir, no_small_tables):
+    spark.range(100).repartition(3).write.parquet(f"{workdir}/rows")
+    numbered, _ = source_row_number(spark.read.parquet(f"{workdir}/rows"))
+    assert "SortMergeJoin" not in plan(numbered)
+    assert sorted(r._source_row_num for r in numbered.collect()) == list(range(1, 101))
+
+
 def test_overdue_scores_come_from_features_joined_once(spark):
     days = "date'2026-01-01' + cast(id % 7 as int)"
     latest = spark.range(80).selectExpr(
