@@ -19,9 +19,9 @@ from auditlake.sources import Lake, materialize_table, run_concurrently
 
 def build_silver(bronze: dict[str, DataFrame], lake: Lake,
                  as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """Write the six silver tables, as concurrent jobs, and return them read back."""
-    frames = {"findings": silver_findings(bronze["findings"], as_of)}
-    frames.update({table: build(bronze[table]) for table, build in SILVER_BUILDERS.items()})
+    """Write the silver table of every given bronze table, as concurrent jobs,
+    and return them read back."""
+    frames = {t: silver_findings(rows, as_of) if t == "findings" else SILVER_BUILDERS[t](rows) for t, rows in bronze.items()}
     return run_concurrently({
         t: (lambda t=t: materialize_table(frames[t], lake.table("silver", t), lake.silver(t))) for t in frames})
 
