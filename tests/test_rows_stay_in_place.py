@@ -1,9 +1,10 @@
 """Steps over whole tables leave wide rows where they were read."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditlake.plans.models import overdue_likelihood_model
-from auditlake.sources import source_row_number
+from auditlake.sources import csv_sink, numbered_csv, source_row_number
 
 
 def plan(df):
@@ -37,3 +38,11 @@ def test_overdue_scores_come_from_features_joined_once(spark):
     entities = spark.range(2).selectExpr("concat('E', id) entity_id", "'Risk' business_unit", "'EMEA' region")
     scores, _ = overdue_likelihood_model(latest, audits, entities, "2026-01-02")
     assert "Join" not in plan(scores) and scores.count() == 20
+
+
+def test_packed_extracts_keep_values_and_order(spark, workdir):
+    # Made-up values with line breaks, quotes and blank lines.
+    rows = spark.range(0, 3000, 1, 3).select(F.col("id").cast("string").alias("k"), F.when(F.col("id") % 3 == 0, 'a "b"\n\nc, d').alias("v"))
+    csv_sink(rows, f"{workdir}/packed", packed=True)
+    got = numbered_csv(spark, f"{workdir}/packed").orderBy("_source_row_num").collect()
+    assert [(r._source_row_num, int(r.k), r.v) for r in got] == [(i + 1, i, 'a "b"\n\nc, d' if i % 3 == 0 else None) for i in range(3000)]
