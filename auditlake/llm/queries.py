@@ -75,7 +75,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     held out."""
     docs = raw_table(spark, base_dir, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5, 0))
     labels = raw_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = fit_toxicity_model(docs.where("NOT held_out"), labels=labels)
     return with_toxicity(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -121,9 +121,35 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.concat(F.transform(words, lambda w: F.concat(w, F.lit(" "))), *stems))
 
 
+def _place() -> Column:
+    """The hash of a text as a number from 0 to 1."""
+    return F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
+
+
+def _share_taken(known: DataFrame, sample_documents: int) -> Column:
+    """Share of the rows with a row's label that the sample takes."""
+    of_label = dict(known.groupBy("toxic").count().collect())
+    share = sample_documents / max(sum(of_label.values()), 1)
+    taken = F.lit(0.0)
+    for label, n in of_label.items():
+        taken = F.when(F.col("toxic") == label, F.lit(max(share, LEAST_OF_LABEL / n))).otherwise(taken)
+    return taken
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, key: str, sample_documents: int) -> DataFrame:
+    """The sample of documents whose labels are in another table. Labels meet
+    one number per document first, so only texts in the sample are joined."""
+    placed = docs.select(key, _place().alias("place")).join(labels, key)
+    taken = _share_taken(placed, sample_documents)
+    chosen = labels.join(F.broadcast(placed.where(F.col("place") < taken).select(key).distinct()), key, "left_semi")
+    return docs.join(F.broadcast(chosen), key).where(_place() < taken).select("text", "toxic")
+
+
 def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
-                       sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Fit a model on documents labelled 1 (toxic) or 0.
+                       sample_documents: int = SAMPLE_DOCUMENTS, labels: DataFrame | None = None,
+                       key: str = "doc_id") -> ToxicityModel:
+    """Fit a model on documents labelled 1 (toxic) or 0, in their own column or
+    in the table ``labels`` under the same ``key``.
 
     About ``sample_documents`` rows are taken by a hash of their text, all of
     them when there are fewer, and at least ``LEAST_OF_LABEL`` of each label. The features of each part of the sample come
@@ -133,17 +159,14 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "to
     """
     spark = labelled.sparkSession
     checkpoint_root(spark)
-    known = (labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-             .where("text IS NOT NULL AND toxic IN (0, 1)"))
-    of_label = dict(known.groupBy("toxic").count().collect())
-    share = sample_documents / max(sum(of_label.values()), 1)
-    taken = F.lit(0.0)
-    for label, n in of_label.items():
-        taken = F.when(F.col("toxic") == label, F.lit(max(share, LEAST_OF_LABEL / n))).otherwise(taken)
-    # The hash of a text as a number from 0 to 1.
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
-    sample = (known.where(place < taken)
-              .withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))).checkpoint())
+    label = F.col(toxic).cast("int").alias("toxic")
+    if labels is None:
+        known = labelled.select(F.col(text).alias("text"), label).where("text IS NOT NULL AND toxic IN (0, 1)")
+        sample = known.where(_place() < _share_taken(known, sample_documents))
+    else:
+        sample = _labelled_sample(labelled.select(key, F.col(text).alias("text")).where("text IS NOT NULL"),
+                                  labels.select(key, label).where("toxic IN (0, 1)"), key, sample_documents)
+    sample = sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))).checkpoint()
     per_fold = [F.count_if((F.col("fold") == f) & (F.col("toxic") == t)).alias(f"{name}{f}")
                 for f in range(FOLDS) for t, name in ((1, "toxic"), (0, "clean"))]
     sizes = sample.agg(*per_fold).toPandas().iloc[0]

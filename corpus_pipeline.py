@@ -38,7 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, learned from the
     labels of the given folder."""
     labels = raw_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity_model(docs, labels=labels)
     return with_toxicity(docs, model, score="__toxicity").where("__toxicity < 0.5").select(*docs.columns)
 
 

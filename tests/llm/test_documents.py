@@ -9,7 +9,7 @@ from auditlake.llm.language import fit_language_model, language_of
 from auditlake.llm.mixing import MOST_REPEATS, mixed
 from auditlake.llm.ngram_join import candidate_tiles, choose_bands, one_of_each_class, similar_documents
 from auditlake.llm.packing import Tokenizer, packed, planned
-from auditlake.llm.toxicity import fit_toxicity_model, with_toxicity
+from auditlake.llm.toxicity import _labelled_sample, fit_toxicity_model, with_toxicity
 from corpus_pipeline import keep_known_languages
 
 
@@ -161,6 +161,21 @@ def test_toxicity_learns_words_and_beginnings(spark):
     assert with_toxicity(df, one_class).first().score == 0.0
 
 
+def test_labels_join_only_the_texts_of_the_sample(spark):
+    docs = spark.range(1000).selectExpr("id doc_id", "concat('text ', id) text")
+    labels = spark.range(0, 1000, 2).selectExpr("id doc_id", "cast(id % 10 = 0 as int) toxic")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as if the labels were many
+    whole, part = (_labelled_sample(docs, labels, "doc_id", n) for n in (1000, 100))
+    joined = {(r.text, r.toxic) for r in docs.join(labels, "doc_id").collect()}
+    assert sorted(map(tuple, whole.collect())) == sorted(joined)
+    assert {tuple(r) for r in part.collect()} < joined
+    steps = part._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set(name, before)
+    assert steps.index("BroadcastHashJoin") < steps.index("SortMergeJoin")
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
