@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from auditlake.sources.files import list_names, path_exists, read_text, write_text
+from auditlake.sources.files import TABLE_OPTIONS, list_names, path_exists, read_text, write_text
 from auditlake.sources.lake import checkpoint_root
 
 # Rows in a bucket of a new table, and buckets at least.
@@ -91,7 +91,7 @@ class KeyedTable:
         folder = f"data/{uuid.uuid4().hex}"
         # Spark deals rows to tasks by the same hash, so each task has one bucket.
         (rows.repartition(buckets, self.key).withColumn(BUCKET, _bucket(self.key, buckets))
-         .write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
+         .write.options(**TABLE_OPTIONS).partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
         names = [n for n in list_names(rows.sparkSession, f"{self.path}/{folder}") if n.startswith(f"{BUCKET}=")]
         return {n.partition("=")[2]: f"{folder}/{n}" for n in names}
 
