@@ -1,7 +1,7 @@
 """Tables with one row per key that take in changes in place.
 
 Rows lie in buckets by a hash of their key. A merge writes only the buckets
-that a change falls into, each to a new file, and then one small list of files
+that a change falls into, each to a new folder, and then one small list of files
 that makes up the new version. Until that list is in place readers see the
 version before, so a merge that stops midway leaves the table as it was; the
 files of other buckets stay where they are. One writer at a time is assumed.
@@ -27,6 +27,13 @@ LEAST_BUCKETS = 16
 
 BUCKET = "__bucket"
 
+# Keys at most that every task gets a copy of, so that the table need not be
+# sorted to find their rows.
+COPIED_KEYS = 2_000_000
+
+# Files in a bucket, on average, from which on a merge puts them together.
+MOST_FILES = 8
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -39,7 +46,7 @@ class KeyedTable:
         """Start the table, or start it afresh, with ``rows`` (one per key).
         Without ``buckets`` their number follows that of the rows."""
         buckets = buckets or max(LEAST_BUCKETS, math.ceil(rows.count() / BUCKET_ROWS))
-        files = self._write(rows, buckets)
+        files = self._write(self._dealt(rows, buckets), buckets)
         self._publish(rows.sparkSession, {"buckets": buckets, "schema": rows.schema.jsonValue(), "files": files})
 
     def read(self, spark: SparkSession, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
@@ -73,24 +80,43 @@ class KeyedTable:
         schema = StructType.fromJson(state["schema"])
         names = schema.names
         kept = rows.where(F.col(self.key).isNotNull()).select(
-            F.col(self.key).alias("key"), F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]).alias("new"))
-        before = self.read(spark).select(F.col(self.key).alias("key"), F.struct(*names).alias("old"))
+            F.col(self.key).alias("key"),
+            F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]).alias("new")).checkpoint()
+        before = self.read(spark)
+        if kept.count() <= COPIED_KEYS:
+            before = before.join(F.broadcast(kept.select(F.col("key").alias(self.key))), self.key, "left_semi")
+        before = before.select(F.col(self.key).alias("key"), F.struct(*names).alias("old"))
         replaced = ~F.col("old").eqNullSafe(F.col("new")) & (F.lit(True) if wins is None else wins(F.col("old"), F.col("new")))
         changed = (kept.join(before, "key", "left").where(F.col("old").isNull() | replaced)
                    .select("key", "old", "new").checkpoint())
         bucket = _bucket("key", state["buckets"])
-        touched = [r[0] for r in changed.select(bucket).distinct().collect()]
+        touched = {r[0]: r[1] for r in changed.groupBy(bucket).count().collect()}
         if touched:
-            stay = self.read(spark, buckets=touched).join(changed.select(F.col("key").alias(self.key)), self.key, "left_anti")
-            files = self._write(stay.select(*names).unionByName(changed.select("new.*")), state["buckets"])
+            files = self._write(self._merged(changed, touched, state["buckets"]), state["buckets"])
             self._publish(spark, state | {"files": state["files"] | files})
         return changed
 
+    def _merged(self, changed: DataFrame, touched: dict[int, int], buckets: int) -> DataFrame:
+        """All rows of the touched buckets after a change, dealt for writing.
+        Where few rows change, the others are not dealt anew: the tasks that
+        read them write them, next to a file of changed rows in each bucket."""
+        old = self.read(changed.sparkSession, buckets=list(touched))
+        gone, new = changed.select(F.col("key").alias(self.key)), changed.select("new.*")
+        if sum(touched.values()) > COPIED_KEYS:
+            return self._dealt(old.join(gone, self.key, "left_anti").select(*new.columns).unionByName(new), buckets)
+        stay = old.join(F.broadcast(gone), self.key, "left_anti").select(*new.columns)
+        if len(old.inputFiles()) >= MOST_FILES * len(touched):
+            return self._dealt(stay.unionByName(new), buckets)
+        return stay.unionByName(self._dealt(new, buckets))
+
+    def _dealt(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Rows with each bucket in one task: Spark deals them by the same hash."""
+        return rows.repartition(buckets, self.key)
+
     def _write(self, rows: DataFrame, buckets: int) -> dict[str, str]:
-        """Write rows to one file per bucket; returns the folder of each."""
+        """Write dealt rows to a folder per bucket; returns the folder of each."""
         folder = f"data/{uuid.uuid4().hex}"
-        # Spark deals rows to tasks by the same hash, so each task has one bucket.
-        (rows.repartition(buckets, self.key).withColumn(BUCKET, _bucket(self.key, buckets))
+        (rows.withColumn(BUCKET, _bucket(self.key, buckets))
          .write.options(**TABLE_OPTIONS).partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
         names = [n for n in list_names(rows.sparkSession, f"{self.path}/{folder}") if n.startswith(f"{BUCKET}=")]
         return {n.partition("=")[2]: f"{folder}/{n}" for n in names}

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.similarity import _shared_shingles
 from auditlake.plans.models import overdue_likelihood_model
-from auditlake.sources import csv_sink, numbered_csv, source_row_number
+from auditlake.sources import KeyedTable, csv_sink, keyed_table, numbered_csv, source_row_number
+from auditlake.sources.files import list_names
 
 
 def plan(df):
@@ -54,3 +55,16 @@ def test_only_shared_shingles_go_on_to_comparison(spark):
                                  "set_id long, same string, set array<long>")
     got = {r.same: (r.n, [tuple(s) for s in r.order]) for r in _shared_shingles(sets).collect()}
     assert got == {"a": (3, [(2, 2), (3, 3)]), "b": (3, [(2, 2), (3, 3)]), "c": (2, [(3, 3)])}
+
+
+def test_merge_leaves_other_rows_where_they_are_read(spark, workdir, no_small_tables, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_FILES", 3)
+    table = KeyedTable(f"{workdir}/numbers", "k")
+    table.create(spark.range(50).selectExpr("id AS k", "0 AS v"), buckets=1)
+    files = []
+    for v in range(1, 5):
+        table.merge(spark.range(v, v + 1).selectExpr("id AS k", f"{v} AS v"))
+        files.append(len([n for n in list_names(spark, f"{table.path}/{table.files(spark)[0]}") if n.startswith("part-")]))
+    # Changed rows get a file of their own, until there are too many of them.
+    assert files[0] == 2 and max(files) <= 4 and 1 in files
+    assert {r.k: r.v for r in table.read(spark).collect()} == {k: k if 1 <= k <= 4 else 0 for k in range(50)}
